@@ -377,7 +377,7 @@ def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str | None = No
 def cosine_similarity_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """All document pairs with TF-IDF cosine at least ``threshold``: ``doc_a, doc_b, cosine``."""
     index = corpus_index(spark, tables_dir).select("term", "doc_id", "tfidf")
-    return similarity.cosine_pairs(index, threshold)
+    return similarity.cosine_pairs_with_copies(index, threshold)
 
 
 def corpus_ingest_validation(spark: SparkSession, tables_dir: str,

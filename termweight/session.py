@@ -109,3 +109,14 @@ def folder_complete(spark: SparkSession, path: str) -> bool:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame that later steps read several times.
+
+    Uses a reliable checkpoint in the session's shared checkpoint folder, so
+    the stored rows survive the loss of an executor and the plan below them
+    is not recomputed for every later use.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
