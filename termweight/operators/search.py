@@ -7,7 +7,7 @@ Results are not ranked unless a top-k is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,17 @@ def search(index: DataFrame, terms: list[str], weight_col: str = "tfidf",
             .groupBy(*group).agg(F.sum(weight_col).alias("score")))
 
 
+# Decimal places kept when ranking by a summed score: sums of the same
+# weights added in a different order differ in the last bits, and equal
+# scores must tie (and fall back to the tie-break column) on every run.
+RANK_DECIMALS = 9
+
+
+def rank_key(score_col: str) -> Column:
+    """Descending ranking key for a summed score, stable under summation order."""
+    return F.round(F.col(score_col), RANK_DECIMALS).desc()
+
+
 def top_k(scores: DataFrame, k: int, order: list, partition: list[str] | None = None,
           rank_col: str = "rank") -> DataFrame:
     """Rank rows by ``order`` (within ``partition``) and keep ranks 1..k.

@@ -283,11 +283,11 @@ def pseudo_relevance_feedback(spark: SparkSession, tables_dir: str, query: str |
     index = _materialize(spark, corpus_index(spark, tables_dir).select("term", "doc_id", "tfidf"),
                          "pseudo_relevance_feedback", "index", sort_cols=["term", "doc_id"])
     first = search_ops.search(index, terms)
-    best = search_ops.top_k(first, top_docs, [F.col("score").desc(), F.col("doc_id")])
+    best = search_ops.top_k(first, top_docs, [search_ops.rank_key("score"), F.col("doc_id")])
     feedback = (index.join(best.select("doc_id"), "doc_id", "left_semi")
                 .where(~F.col("term").isin(terms))
                 .groupBy("term").agg(F.sum("tfidf").alias("w"))
-                .orderBy(F.col("w").desc(), F.col("term"))
+                .orderBy(search_ops.rank_key("w"), F.col("term"))
                 .limit(expand_terms))
     extra = [r["term"] for r in feedback.collect()]
     return search_ops.search(index, terms + extra)
