@@ -110,10 +110,13 @@ def read_text_folder(spark: SparkSession, path: str, full_path_ids: bool = False
 def text_folder_files(spark: SparkSession, path: str, full_path_ids: bool = False) -> DataFrame:
     """The file listing of a text folder, empty files included: ``path, doc_id``.
 
-    Uses the binary-file source for its listing only; file contents are not
-    read because the ``content`` column is pruned.
+    Empty files give no lines but still count as documents. The listing comes
+    from the text source's file index, which Spark builds on the driver for
+    any file scan; only the file names are used, never their contents.
     """
-    listing = spark.read.format("binaryFile").load(path).select(
-        F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("path"))
-    doc_id = F.col("path") if full_path_ids else base_name("path")
-    return listing.select("path", doc_id.alias("doc_id"))
+    files = spark.read.text(path).inputFiles()
+    listing = spark.createDataFrame([(f,) for f in files], "file_path string")
+    decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(decoded, "^file:(//)?", "")
+    doc_id = plain if full_path_ids else base_name(plain)
+    return listing.select(plain.alias("path"), doc_id.alias("doc_id"))
