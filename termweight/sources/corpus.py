@@ -38,19 +38,20 @@ def visible_files(files: DataFrame) -> DataFrame:
 def corpus_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each (path, line_no) of a visible listed file once.
 
-    Rows repeating a (path, line_no) are copies, so any one of them stands for
-    the group. The visibility test runs on the line rows themselves before the
-    join, and the join is a semi-join against the listed paths (the listing
-    is far smaller than the lines; adaptive execution broadcasts it when its
-    measured size allows). De-duplication shuffles on (path, line_no), which
-    spreads a single huge file evenly.
+    Rows repeating a (path, line_no) are exact copies, so de-duplicating on
+    (path, line_no, line) keeps one of each; as a plain ``distinct`` it runs as
+    a hash aggregate with map-side combining, and its shuffle on the whole
+    key spreads a single huge file evenly. The visibility test runs on the
+    line rows before the join, and the join is a semi-join against the listed
+    paths (far fewer than lines; adaptive execution broadcasts them when
+    their measured size allows).
 
     Returns ``doc_id, path, line_no, text``.
     """
     listed = files.select("path")
     return (lines.where(is_visible_path("path"))
             .join(listed, "path", "left_semi")
-            .dropDuplicates(["path", "line_no"])
+            .select("path", "line_no", "line").distinct()
             .select(base_name("path").alias("doc_id"), "path", "line_no",
                     F.col("line").alias("text")))
 
@@ -77,11 +78,12 @@ def corpus_from_table(table: DataFrame, id_col: str, text_col: str,
 
     Each cell is split into lines at line breaks; rows sharing an id are one
     document. ``distinct_rows`` names columns whose repeated combinations are
-    counted once (for logs that may hold exact copies).
+    counted once (for logs that may hold exact copies); they must include the
+    id and text columns.
     """
     source = table
     if distinct_rows:
-        source = source.dropDuplicates(distinct_rows)
+        source = source.select(*distinct_rows).distinct()
     return source.select(F.col(id_col).alias("doc_id"),
                          F.explode(split_lines(text_col)).alias("text"))
 
