@@ -172,6 +172,23 @@ WITH {_CORPUS}, {_LIVE_QUERY}
 SELECT doc_id, term, df, tfidf FROM postings WHERE term IN (SELECT term FROM q_terms)
 """)
 
+PSEUDO_RELEVANCE_FEEDBACK = _sql(f"""
+WITH {_CORPUS}, {_LIVE_QUERY},
+first_round AS (
+    SELECT doc_id, sum(tfidf) AS score FROM postings
+    WHERE term IN (SELECT term FROM q_terms) GROUP BY doc_id
+),
+top_docs AS (SELECT doc_id FROM first_round ORDER BY round(score, 9) DESC, doc_id LIMIT 10),
+feedback AS (
+    SELECT term, sum(tfidf) AS w FROM postings
+    WHERE doc_id IN (SELECT doc_id FROM top_docs) AND term NOT IN (SELECT term FROM q_terms)
+    GROUP BY term ORDER BY round(w, 9) DESC, term LIMIT 5
+),
+expanded AS (SELECT term FROM q_terms UNION SELECT term FROM feedback)
+SELECT doc_id, sum(tfidf) AS score FROM postings
+WHERE term IN (SELECT term FROM expanded) GROUP BY doc_id
+""")
+
 DOCUMENT_LENGTHS = _sql(f"""
 WITH {_CORPUS},
 docs AS (SELECT doc_id, count(DISTINCT path)::BIGINT AS n_files FROM vis_files GROUP BY doc_id),

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -84,11 +83,6 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "termweight", *parts])
 
 
-def fresh_folder(spark: SparkSession, *parts: str) -> str:
-    """A new, unused folder under the job folder (one per run)."""
-    return job_folder(spark, *parts, uuid.uuid4().hex)
-
-
 def local_path(path: str) -> str | None:
     """The plain file-system path for ``file:`` or bare paths, else None."""
     if path.startswith("file:"):
