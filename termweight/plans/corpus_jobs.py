@@ -58,8 +58,7 @@ def corpus_n_docs(spark: SparkSession, tables_dir: str, n_docs: int | None = Non
         if n_docs < 1:
             raise ValueError("n_docs must be at least 1")
         return F.lit(int(n_docs)).cast("long")
-    files, _ = corpus_tables(spark, tables_dir)
-    return count_documents(files)
+    return count_documents(load_table(spark, tables_dir, "corpus_files"))
 
 
 def corpus_index(spark: SparkSession, tables_dir: str, n_docs: int | None = None,
