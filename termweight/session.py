@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -108,9 +109,12 @@ def table_path(tables_dir: str, name: str) -> str:
 def cut_lineage(df):
     """Materialise a DataFrame that later steps read several times.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder, so
-    the stored rows survive the loss of an executor and the plan below them
-    is not recomputed for every later use.
+    Writes it as a Parquet table in a new folder of the shared folder and
+    reads it back, so the stored rows survive the loss of an executor, the
+    plan below them is not recomputed for every later use, and later scans
+    read columnar files with statistics.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_folder(spark, "lineage", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
