@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is written for: adaptive execution
@@ -94,11 +95,18 @@ def local_path(path: str) -> str | None:
 
 
 def folder_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write (its _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """True when ``path`` holds a finished Spark write (its _SUCCESS marker).
+
+    Spark resolves a read's paths when the DataFrame is defined, so reading
+    the marker fails at once when it is missing; nothing is scanned.
+    """
+    try:
+        spark.read.text(path + "/_SUCCESS")
+    except AnalysisException as err:
+        if err.getErrorClass() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termweight.functions.text import query_tokens, token_array
 
 CASES = [
-    ("Hadoop is Yellow, hadoop!", ["hadoop", "is", "yellow", "hadoop"]),
+    ("Spark is Yellow, spark!", ["spark", "is", "yellow", "spark"]),
     ("don't re-use e-mail", ["don", "t", "re", "use", "e", "mail"]),
     ("2018 b2b 3.14 x_1 ___", ["b2b", "x_1"]),
     ('<a href="x.html">Hi</a>', ["a", "href", "x", "html", "hi", "a"]),
