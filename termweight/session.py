@@ -103,7 +103,7 @@ def folder_complete(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path + "/_SUCCESS")
     except AnalysisException as err:
-        if err.getErrorClass() == "PATH_NOT_FOUND":
+        if err.getCondition() == "PATH_NOT_FOUND":
             return False
         raise
     return True
