@@ -270,34 +270,31 @@ def pseudo_relevance_feedback(spark: SparkSession, tables_dir: str, query: str |
 
     Round 1 scores the query and takes the ``top_docs`` best documents; the
     ``expand_terms`` terms (not already in the query) with the greatest summed
-    weight over those documents join the query for round 2. Feedback terms
-    are not known in advance, so the full index is built once, stored, and
-    read by both rounds. Returns ``doc_id, score``.
+    weight over those documents join the query for round 2. Each step builds
+    the index only for the terms it needs: the query's, then the vocabulary
+    of the top documents (kept as a DataFrame and semi-joined, never
+    collected), then the expanded query's. Only the top document ids and the
+    feedback terms, both bounded by their parameters, reach the driver.
+    Returns ``doc_id, score``.
     """
     if query is None:
         query = default_corpus_query(spark, tables_dir)
     terms = query_tokens(spark, query)
     if not terms:
         return spark.createDataFrame([], "doc_id string, score double")
-    index = _materialize(spark, corpus_index(spark, tables_dir).select("term", "doc_id", "tfidf"),
-                         "pseudo_relevance_feedback", "index", sort_cols=["term", "doc_id"])
-    first = search_ops.search(index, terms)
-    best = search_ops.top_k(first, top_docs, [search_ops.rank_key("score"), F.col("doc_id")])
-    feedback = (index.join(best.select("doc_id"), "doc_id", "left_semi")
-                .where(~F.col("term").isin(terms))
+    first = search_ops.search(corpus_index(spark, tables_dir, terms=terms), terms)
+    best = [r["doc_id"] for r in search_ops.top_k(
+        first, top_docs, [search_ops.rank_key("score"), F.col("doc_id")]).collect()]
+    vocabulary = (corpus_tokens(spark, tables_dir).where(F.col("doc_id").isin(best))
+                  .where(~F.col("term").isin(terms)).select("term").distinct())
+    feedback = (corpus_index(spark, tables_dir, terms=vocabulary)
+                .where(F.col("doc_id").isin(best))
                 .groupBy("term").agg(F.sum("tfidf").alias("w"))
                 .orderBy(search_ops.rank_key("w"), F.col("term"))
                 .limit(expand_terms))
     extra = [r["term"] for r in feedback.collect()]
-    return search_ops.search(index, terms + extra)
-
-
-def _materialize(spark: SparkSession, df: DataFrame, *name: str,
-                 sort_cols: list[str] | None = None) -> DataFrame:
-    """Store a table under the job folder and return the stored copy."""
-    path = job_folder(spark, *name)
-    sinks.write_table(df, path, sort_cols=sort_cols)
-    return spark.read.parquet(path)
+    expanded = terms + extra
+    return search_ops.search(corpus_index(spark, tables_dir, terms=expanded), expanded)
 
 
 # ---------------------------------------------------------------- documents
