@@ -4,7 +4,7 @@ Jobs that store tables (count tables, TF tables, indexes, streaming state)
 write them under one shared folder. On a cluster that folder is the one the
 cluster names in ``spark.checkpoint.dir``; the library reads it from the
 session and never invents a machine-local folder there. Only a local session
-without that setting gets a fresh private folder, which is what tests use.
+without that setting gets a fresh private folder of its own.
 """
 
 from __future__ import annotations
