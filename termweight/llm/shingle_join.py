@@ -60,7 +60,7 @@ class PrefixTree:
     they share is the common start of the first and the last.
     """
 
-    def __init__(self, sets: list[bytes], percent: int):
+    def __init__(self, sets: list[bytes], groups: list[int], percent: int):
         self.order = sorted(range(len(sets)), key=sets.__getitem__)
         raw = [np.frombuffer(sets[i], np.uint8).reshape(-1, TOKEN_BYTES) for i in self.order]
         self.sizes = np.array([len(r) for r in raw])
@@ -72,7 +72,7 @@ class PrefixTree:
         self.holders = np.repeat(np.arange(len(sets)), self.sizes)[by_token]
         self.first = np.searchsorted(tokens[by_token], np.arange(tokens.max() + 2))
         self.percent = percent
-        self.group = np.arange(len(sets))
+        self.group = np.array(groups)[self.order]
 
     def _held(self, tokens: np.ndarray) -> np.ndarray:
         """How many of ``tokens`` each set holds."""
@@ -123,24 +123,26 @@ class PrefixTree:
 
 
 def _tree_links(percent: int):
-    """Links within runs of rows of one group: ``a, b`` (nodes)."""
+    """Links within runs of rows of one part: ``a, b`` (nodes)."""
 
-    def solve(nodes: list[int], sets: list[bytes]) -> pa.RecordBatch:
-        found = list(PrefixTree(sets, percent).links()) if len(nodes) > 1 else []
+    def solve(nodes: list[int], groups: list[int], sets: list[bytes]) -> pa.RecordBatch:
+        found = list(PrefixTree(sets, groups, percent).links()) if len(nodes) > 1 else []
         return pa.RecordBatch.from_pydict({
             "a": pa.array([nodes[x] for x, _ in found], pa.int64()),
             "b": pa.array([nodes[y] for _, y in found], pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, nodes, sets = None, [], []
+        now, nodes, groups, sets = None, [], [], []
         for batch in batches:
-            for key, node, tokens in zip(*(batch.column(c).to_pylist() for c in ("part", "node", "tokens"))):
+            columns = (batch.column(c).to_pylist() for c in ("part", "node", "component", "tokens"))
+            for key, node, group, tokens in zip(*columns):
                 if key != now:
-                    yield solve(nodes, sets)
-                    now, nodes, sets = key, [], []
+                    yield solve(nodes, groups, sets)
+                    now, nodes, groups, sets = key, [], [], []
                 nodes.append(node)
+                groups.append(group)
                 sets.append(tokens)
-        yield solve(nodes, sets)
+        yield solve(nodes, groups, sets)
 
     return run
 
@@ -196,6 +198,22 @@ def _shared_tokens(early: DataFrame) -> DataFrame:
     return early.join(groups, "token")
 
 
+def _group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between nodes of the same group that aren't in one component yet: ``a, b``.
+
+    Groups of more than ``GROUP_ROWS`` nodes are dealt into blocks, and each two
+    blocks meet in a task of their own.
+    """
+    blocks = F.ceil(F.col("rows") / GROUP_ROWS)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    paired = members.withColumn("other", other).select("node", "component", F.xxhash64(
+        "members", "rows", F.least(own, "other"), F.greatest(own, "other")).alias("part"))
+    return (paired.join(sets, "node").repartition("part").sortWithinPartitions("part")
+            .select("part", "node", "component", "tokens")
+            .mapInArrow(_tree_links(percent), "a bigint, b bigint"))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near copies: ``doc_id, n_shingles, component_id``.
 
@@ -222,10 +240,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     early = cut_lineage(early)
     likely = early.groupBy("node", "n").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= fewest)
     single = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    members = cut_lineage(
-        _shared_tokens(early.where(F.col("at") < single).join(likely.select("node"), "node", "left_semi")
-                       .select("node", "token"))
-        .select("members", "rows", "node").distinct())
+    first = (early.where(F.col("at") < single).join(likely.select("node"), "node", "left_semi"))
+    # Where two sets have their first n-gram in common, the rest of either must
+    # hold the overlap they need, even with the smallest set there.
+    smallest_set = first.groupBy("token").agg(F.min("n").alias("least"))
+    needed = F.ceil(percent * (F.col("n") + F.col("least")) / (100 + percent))
+    roomy = first.join(smallest_set, "token").where(F.col("n") - F.col("at") >= needed)
+    members = cut_lineage(_shared_tokens(roomy.select("node", "token"))
+                          .select("members", "rows", "node").distinct())
 
     def flagged(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column("node").to_numpy(zero_copy_only=False).view(np.uint64)
@@ -233,13 +255,20 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     wanted = bucket_counts(members.select("node").distinct(), flagged, NODE_BITS) > 0
     whole = (_ordered_sets(docs, words, counts, percent, wanted)
              .groupBy("node").agg(F.first("tokens").alias("tokens")))
-    blocks = F.ceil(F.col("rows") / GROUP_ROWS)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
-        "node", F.xxhash64("members", "rows", F.least(own, "other"), F.greatest(own, "other")).alias("part"))
-    links = (paired.join(whole, "node").repartition("part").sortWithinPartitions("part")
-             .select("part", "node", "tokens").mapInArrow(_tree_links(percent), "a bigint, b bigint"))
-    groups = connected_components(links)
+    whole = cut_lineage(whole)
+
+    # Most near copies meet in the largest group that each of them is in. Groups
+    # that hold only one component after that have nothing left to link.
+    largest = members.groupBy("node").agg(F.max(F.struct("rows", "members")).alias("g"))
+    home = largest.select("node", "g.*", F.col("node").alias("component"))
+    links = cut_lineage(_group_links(home, whole, percent))
+    labels = members.join(connected_components(links), "node", "left").select(
+        "members", "rows", "node", F.coalesce("component", "node").alias("component"))
+    open_groups = (labels.groupBy("members", "rows")
+                   .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low <> high").select("members", "rows"))
+    rest = labels.join(open_groups, ["members", "rows"])
+    groups = connected_components(links.unionByName(_group_links(rest, whole, percent)))
 
     labelled = sets.select("doc_id", "n", "node").join(groups, "node", "left").select(
         "doc_id", "n", F.coalesce("component", "node").alias("component"))
