@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweight.llm import decontamination, language, line_dedup, mixing, shingle_join
+from termweight.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    shingle_join,
+    url_rules,
+)
 from termweight.session import table_path
 
 
@@ -49,3 +60,38 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
     return mixing.plan_mix(docs, F.col("words")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how far they survive an edit."""
+    return fingerprints.edited_likeness(_table(spark, tables_dir, "documents"))
+
+
+ADDRESS_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be used, by rules for their address or its aliases."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "verdict string, host string, path string")
+    return url_rules.judge_addresses(_table(spark, tables_dir, "pages"), rules)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents."""
+    return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data stands in all documents."""
+    return personal_data.personal_data(_table(spark, tables_dir, "documents"))
