@@ -88,9 +88,9 @@ class PassageIndex:
     flags: np.ndarray
 
     @staticmethod
-    def build(rows: list[tuple[int, bytes]]) -> PassageIndex:
+    def build(texts: list[bytes]) -> PassageIndex:
         items, windows = [], []
-        for item, text in rows:
+        for item, text in enumerate(texts):
             codes = np.trim_zeros(letters(text))
             if len(codes) >= LEAST_CHARS:
                 last = max(0, len(codes) - WINDOW)
@@ -147,7 +147,7 @@ class PassageIndex:
             yield from zip(owner[good].tolist(), distance[good].tolist())
 
     def passages(self, text: bytes | None) -> list[tuple[int, int, int]]:
-        """Items found in a whole text: ``(item, windows found, fewest edits)``."""
+        """Items found in a whole text: ``(place in the list, windows found, fewest edits)``."""
         codes = letters(text)
         best: dict[int, int] = {}
         for start in range(0, max(1, len(codes)), PIECE):
@@ -179,8 +179,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row for each document and item: ``doc_id, item_id, n_windows`` (how
     many of the item's windows were found) and ``edits`` (in the closest).
     A window of 80 characters is found with up to 6 edits; a shorter item is
-    one window with as many edits in proportion. Items under 20 characters
-    are no evidence and are not searched for.
+    one window with as many edits in proportion. Items under 20 characters, null
+    ones among them, are no evidence and are not searched for.
 
     The benchmark is the smaller side: it is read in blocks of about 4 MB, each
     of which is searched for in one pass over the documents. Null and empty
@@ -191,14 +191,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id bigint, item_id bigint, n_windows bigint, edits bigint"
     found = docs.sparkSession.createDataFrame([], schema)
     for rows in _benchmark_blocks(benchmark):
-        index = context.broadcast(vars(PassageIndex.build(rows)))
+        index = context.broadcast(([r[0] for r in rows], vars(PassageIndex.build([r[1] for r in rows]))))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            passages = PassageIndex(**index.value)
+            items, arrays = index.value
+            passages = PassageIndex(**arrays)
             for batch in batches:
-                hits = [(doc_id.as_py(), *hit)
+                hits = [(doc_id.as_py(), items[item], *found)
                         for doc_id, text in zip(batch.column("doc_id"), binary_column(batch, "text"))
-                        for hit in passages.passages(text)]
+                        for item, *found in passages.passages(text)]
                 columns = zip(*hits) if hits else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  names=["doc_id", "item_id", "n_windows", "edits"])

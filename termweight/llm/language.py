@@ -121,8 +121,13 @@ def identify_languages(docs: DataFrame, names: list[str], model: np.ndarray, dec
 
     A document is accepted when it has letters or digits and its best language
     has a probability of at least 0.5. Null, empty and letterless texts have
-    no language. Repeated rows give repeated rows.
+    no language, and no text has one where no language could be learned.
+    Repeated rows give repeated rows.
     """
+    if not names:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("string").alias("language"),
+                           F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"),
+                           F.lit(False).alias("accepted"))
     reads = cut_lineage(text_likelihoods(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text"), declared.alias("declared"),
         suffix.alias("suffix"), host.alias("host"), domain.alias("domain")), model))
@@ -130,7 +135,7 @@ def identify_languages(docs: DataFrame, names: list[str], model: np.ndarray, dec
     for column in ("declared", "suffix", "host", "domain"):
         found = attach(found, _by_value(reads, names, column), F.col(column).eqNullSafe(F.col(f"_{column}")))
     totals = reads.agg(*[F.coalesce(F.sum(F.get("read", F.lit(k))), F.lit(0.0)).alias(str(k))
-                         for k in range(len(names))]).first() or ()
+                         for k in range(len(names))]).first()
     everything = sum(totals) or 1.0
 
     def size(column: str) -> Column:
@@ -146,9 +151,7 @@ def identify_languages(docs: DataFrame, names: list[str], model: np.ndarray, dec
         told = [(F.get(f"n_{c}", at) + PRIOR_DOCS * overall)
                 / ((size(f"n_{c}") + PRIOR_DOCS) * overall) for c in ("declared", "suffix")]
         scores.append(F.get("read", at) * host_prior * told[0] * told[1])
-    if not scores:
-        scores = [F.lit(None).cast("double")]
-    labels = F.array(*[F.lit(n) for n in names or [None]])
+    labels = F.array(*[F.lit(n) for n in names])
     best = F.array_max("_scores")
     share = best / F.aggregate("_scores", F.lit(0.0), lambda a, b: a + b)
     return (found.withColumn("_scores", F.array(*scores))
