@@ -4,23 +4,19 @@
   (``hll_sketch_agg``): a term seen in few documents is kept as a short
   exact list, a common one as a fixed-size register array; sketches of
   different tasks or collections merge with ``hll_union_agg``.
-* Heavy hitters use a per-task frequent-term summary: a term whose share of
-  all tokens is at least phi must reach share phi in at least one task, so
-  each task reports only the terms above phi of its own tokens (at most
-  1/phi of them) and the summaries are added up. A term's estimate then
-  undercounts by less than phi times the token total and never overcounts.
+* Heavy hitters are counted exactly: partial counts in each task leave one
+  row per task and term to shuffle.
 * Length quantiles use ``percentile_approx`` (a mergeable quantile summary)
   with a rank error of 1/accuracy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweight.session import cut_lineage
+
 # log2 of the HLL register count: a relative standard error of about
 # 1.04 / sqrt(2**14) = 0.8% once a term leaves the exact list mode.
 DF_SKETCH_LG_K = 14
@@ -58,38 +54,16 @@ def approximate_vocabulary_size(tokens: DataFrame, group_col: str, total_label:
     return per_group.unionByName(total)
 
 
-def _frequent_terms(phi: float):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            part = batch["term"].value_counts()
-            total += int(part.sum())
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or total == 0:
-            return
-        keep = counts[counts >= phi * total]
-        yield pd.DataFrame({"term": keep.index.astype(object), "n": keep.values.astype("int64")})
-        yield pd.DataFrame({"term": [None], "n": [total]})
-    return summarize
-
-
-def heavy_hitters(tokens: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Terms whose share of all tokens may reach ``share``: ``term, cf_est``.
-
-    Each task summarises its own tokens, keeping terms at or above ``error``
-    of its token count plus the count itself (a row with a null term); the
-    summaries are summed per term. ``cf_est`` never exceeds the true count
-    and falls short by less than ``error`` times the total, so every term at
-    ``share`` or above is reported and none below ``share - error``. The
-    token total is read from the same summed table, so the summaries are
-    computed once.
+def heavy_hitters(tokens: DataFrame, share: float = 0.001) -> DataFrame:
+    """Terms that hold at least ``share`` of all tokens: ``term, cf_est``.
+
+    Tokens are counted per term once, with partial counts in each task; the
+    stored counts give both the total and the terms above the share. The
+    counts are exact.
     """
-    summaries = tokens.select("term").mapInPandas(_frequent_terms(error), "term string, n long")
-    summed = summaries.groupBy("term").agg(F.sum("n").alias("cf"))
-    total = summed.where(F.col("term").isNull()).select("cf").scalar()
-    return (summed.where(F.col("term").isNotNull()
-                         & (F.col("cf") >= F.lit(share - error) * total))
+    counts = cut_lineage(tokens.groupBy("term").agg(F.count(F.lit(1)).alias("cf")))
+    total = counts.select(F.sum("cf")).scalar()
+    return (counts.where(F.col("cf") >= F.lit(share) * total)
             .select("term", F.col("cf").cast("double").alias("cf_est")))
 
 

@@ -6,7 +6,10 @@ Tokens never span rows, so a document may be stored as one row or many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweight.functions.text import is_kept_token, raw_tokens, token_array
@@ -31,6 +34,11 @@ def tokenize_positions(corpus: DataFrame, keep: list[str] | None = None) -> Data
     ).withColumn("pos", (F.col("pos") + 1).cast("long"))
 
 
+def contains_any(text_col: str, terms: list[str]) -> Column:
+    """Whether the lower-cased text contains one of the terms, alone or in a longer word."""
+    return reduce(or_, [F.contains(F.lower(text_col), F.lit(t)) for t in terms], F.lit(False))
+
+
 def restrict_terms(tokens: DataFrame, terms: list[str] | DataFrame) -> DataFrame:
     """Keep token rows whose term is in ``terms``.
 

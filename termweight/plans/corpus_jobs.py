@@ -19,7 +19,7 @@ from termweight.functions.text import collection_of, query_tokens
 from termweight.functions.weighting import idf, tf_log10
 from termweight.operators import search as search_ops
 from termweight.operators import similarity
-from termweight.operators.tokens import restrict_terms, tokenize, tokenize_positions
+from termweight.operators.tokens import contains_any, restrict_terms, tokenize, tokenize_positions
 from termweight.operators.weighting import (
     doc_word_count,
     document_frequency,
@@ -30,7 +30,7 @@ from termweight.operators.weighting import (
 )
 from termweight.operators.weighting import vocabulary_statistics as vocabulary_stats
 from termweight.plans.defaults import most_asked_query
-from termweight.session import folder_complete, job_folder
+from termweight.session import folder_complete, new_job_folder
 from termweight.sources import sinks
 from termweight.sources.corpus import corpus_lines, count_documents, load_table, visible_files
 from termweight.sources.stored import read_weight_folder
@@ -67,9 +67,14 @@ def corpus_index(spark: SparkSession, tables_dir: str, n_docs: int | None = None
 
     With ``terms``, tokens are restricted to those terms before counting.
     This is exact: a term's df and weights depend only on its own postings,
-    so a search never builds the full index.
+    so a search never builds the full index. Of a list of terms, lines that
+    contain none are dropped before copies of lines are removed, so that only
+    matching lines are shuffled.
     """
-    tokens = corpus_tokens(spark, tables_dir)
+    files, lines = corpus_tables(spark, tables_dir)
+    if isinstance(terms, list):
+        lines = lines.where(contains_any("line", terms))
+    tokens = tokenize(corpus_lines(files, lines))
     if terms is not None:
         tokens = restrict_terms(tokens, terms)
     return tfidf_index(tokens, corpus_n_docs(spark, tables_dir, n_docs))
@@ -116,8 +121,8 @@ def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _store_and_export(spark: SparkSession, table: DataFrame, name: str, value_col: str,
                       output_dir: str | None, table_dir: str | None) -> DataFrame:
     """Write a weight table as Parquet, export its text lines, return the stored copy."""
-    table_dir = table_dir or job_folder(spark, name, "table")
-    output_dir = output_dir or job_folder(spark, name, "lines")
+    table_dir = table_dir or new_job_folder(spark, name, "table")
+    output_dir = output_dir or new_job_folder(spark, name, "lines")
     sinks.write_table(table, table_dir)
     stored = spark.read.parquet(table_dir)
     sinks.write_weights(stored, output_dir, value_col)
@@ -149,19 +154,20 @@ def tfidf_index_job(spark: SparkSession, tables_dir: str, n_docs: int | None = N
     Stage 1 stores the base-10 TF table (Parquet, plus ``tf`` text lines);
     stage 2 reads it back, attaches document frequency and stores the index
     (Parquet sorted by term, plus ``index`` text lines). With ``resume`` and a
-    finished TF table already in ``output_dir``, stage 1 is skipped and the
-    corpus lines are not read again.
+    finished TF table already in ``output_dir``, the corpus lines are not read
+    again; the text lines are written anew from the stored table, as a run may
+    have stopped before them. Resume only a build of the same corpus.
 
     Returns ``term, doc_id, tf, df, tfidf``.
     """
-    root = output_dir or job_folder(spark, "tfidf_index")
+    root = output_dir or new_job_folder(spark, "tfidf_index")
     tf_table, index_table = f"{root}/tf_table", f"{root}/index_table"
     n = corpus_n_docs(spark, tables_dir, n_docs)
     if not (resume and folder_complete(spark, tf_table)):
         tf = term_frequency(corpus_counts(spark, tables_dir), "log10")
         sinks.write_table(tf.select("term", "doc_id", "n", "tf"), tf_table)
-        sinks.write_weights(spark.read.parquet(tf_table), f"{root}/tf", "tf")
     stored_tf = spark.read.parquet(tf_table)
+    sinks.write_weights(stored_tf, f"{root}/tf", "tf")
     index = tfidf(stored_tf, n).select("term", "doc_id", "tf", "df", "tfidf")
     sinks.write_table(index, index_table, sort_cols=["term", "doc_id"])
     stored = spark.read.parquet(index_table)
@@ -176,7 +182,7 @@ def stored_counts_round_trip(spark: SparkSession, tables_dir: str,
     Read-back folds document ids to lower case and trims them, so counts of
     names differing only by case add up. Returns ``term, doc_id, n``.
     """
-    out = output_dir or job_folder(spark, "stored_counts_round_trip", "lines")
+    out = output_dir or new_job_folder(spark, "stored_counts_round_trip", "lines")
     sinks.write_weights(corpus_counts(spark, tables_dir), out, "n")
     back = read_weight_folder(spark, out, fold_case=True)
     return (back.groupBy("term", "doc_id")
@@ -386,7 +392,7 @@ def corpus_ingest_validation(spark: SparkSession, tables_dir: str,
     ``output_dir``. Returns ``path, line_no, issue, n``.
     """
     files, lines = corpus_tables(spark, tables_dir)
-    root = output_dir or job_folder(spark, "corpus_ingest_validation")
+    root = output_dir or new_job_folder(spark, "corpus_ingest_validation")
     listed = files.select("path").distinct().withColumn("listed", F.lit(True))
     groups = (lines.groupBy("path", "line_no")
               .agg(F.count(F.lit(1)).alias("k"), F.max(F.col("line").isNull()).alias("is_null"))

@@ -85,6 +85,11 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "termweight", *parts])
 
 
+def new_job_folder(spark: SparkSession, *parts: str) -> str:
+    """A new folder below a job's own, so that a later run leaves earlier results readable."""
+    return job_folder(spark, *parts, uuid.uuid4().hex)
+
+
 def local_path(path: str) -> str | None:
     """The plain file-system path for ``file:`` or bare paths, else None."""
     if path.startswith("file:"):

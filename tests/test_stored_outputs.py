@@ -64,3 +64,20 @@ def test_search_job_writes_score_lines(spark, small_tables, scratch):
     assert len(lines) == scores.count()
     docs = [line.rsplit("\t", 1)[0].encode() for line in lines]
     assert docs == sorted(docs)
+
+
+def test_resumed_build_writes_missing_tf_lines(spark, small_tables, scratch):
+    """A build that stopped between the TF table and its text lines resumes to complete outputs."""
+    whole, cut = f"{scratch}/whole", f"{scratch}/cut"
+    corpus_jobs.tfidf_index_job(spark, small_tables, output_dir=whole)
+    spark.read.parquet(f"{whole}/tf_table").write.parquet(f"{cut}/tf_table")
+    corpus_jobs.tfidf_index_job(spark, small_tables, output_dir=cut, resume=True)
+    assert (sorted(r.value for r in spark.read.text(f"{cut}/tf").collect())
+            == sorted(r.value for r in spark.read.text(f"{whole}/tf").collect()))
+
+
+def test_results_of_earlier_runs_stay_readable(spark, small_tables, odd_tables):
+    first = corpus_jobs.doc_word_count_job(spark, small_tables)
+    count = first.count()
+    corpus_jobs.doc_word_count_job(spark, odd_tables)
+    assert first.count() == count
