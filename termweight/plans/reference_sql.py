@@ -167,6 +167,18 @@ SELECT doc_id, sum(tfidf) AS score FROM postings
 WHERE term IN (SELECT term FROM q_terms) GROUP BY doc_id
 """)
 
+BUILT_INDEX_SEARCH = _sql(f"""
+WITH {_CORPUS}
+SELECT lower(regexp_replace(doc_id, '@TRIM@', '', 'g')) AS id, sum(tfidf) AS score FROM postings
+WHERE term IN ('table', 'of', 'contents') GROUP BY id
+""")
+
+INDEX_PREFIX_SEARCH = _sql(f"""
+WITH {_CORPUS}
+SELECT doc_id, count(*)::BIGINT AS n_terms, sum(tfidf) AS score FROM postings
+WHERE starts_with(term, 'con') OR starts_with(term, 'lic') GROUP BY doc_id
+""")
+
 SEARCH_EXPLAIN = _sql(f"""
 WITH {_CORPUS}, {_LIVE_QUERY}
 SELECT doc_id, term, df, tfidf FROM postings WHERE term IN (SELECT term FROM q_terms)

@@ -96,17 +96,17 @@ def documents_in_table(table: DataFrame, id_col: str) -> Column:
 def read_text_folder(spark: SparkSession, path: str, full_path_ids: bool = False) -> DataFrame:
     """A folder (or glob) of text files as a corpus ``doc_id, path, text``.
 
-    One row per line, split at \\n, \\r\\n and \\r by Spark's text source;
-    hidden files are skipped by the file listing. ``doc_id`` is the file's
+    One row per line, split at \\n, \\r\\n and \\r by Spark's text source; files
+    at any depth are read, hidden files and folders skipped. ``doc_id`` is the file's
     base name (``full_path_ids=True`` keeps the whole path instead). The
     metadata column holds the name URL-encoded, so it is decoded, keeping a
     literal '+' intact.
     """
-    df = spark.read.text(path).select(
+    df = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
     decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     doc_id = decoded if full_path_ids else base_name(decoded)
-    return df.select(doc_id.alias("doc_id"), decoded.alias("path"), "text")
+    return df.where(is_visible_path(decoded)).select(doc_id.alias("doc_id"), decoded.alias("path"), "text")
 
 
 def text_folder_files(spark: SparkSession, path: str, full_path_ids: bool = False) -> DataFrame:
@@ -116,9 +116,9 @@ def text_folder_files(spark: SparkSession, path: str, full_path_ids: bool = Fals
     from the text source's file index, which Spark builds on the driver for
     any file scan; only the file names are used, never their contents.
     """
-    files = spark.read.text(path).inputFiles()
+    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
     listing = spark.createDataFrame([(f,) for f in files], "file_path string")
     decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     plain = F.regexp_replace(decoded, "^file:(//)?", "")
     doc_id = plain if full_path_ids else base_name(plain)
-    return listing.select(plain.alias("path"), doc_id.alias("doc_id"))
+    return listing.where(is_visible_path(plain)).select(plain.alias("path"), doc_id.alias("doc_id"))
