@@ -45,7 +45,7 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without three-line passages that stand in an earlier document."""
+    """Documents without passages of three lines or 50 words that stand in an earlier document."""
     return line_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"))
 
 

@@ -1,13 +1,31 @@
-"""Removing passages of several lines that stand elsewhere in the collection."""
+"""Removing passages that stand elsewhere in the collection.
+
+A passage is a run of whole lines or a run of words, wherever in a line it
+starts and ends. Two equal runs of words share the smallest hash of the shorter
+runs in them. So these smallest hashes are counted first, and only runs of words
+whose smallest hash stands in several places are compared as a whole.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweight.llm.hashing import binary_column, mix, word_hashes
 from termweight.session import cut_lineage
 
 WINDOW_LINES = 3
+WINDOW_WORDS = 50
+# Words of the shorter runs, and bits of the table of their repeated hashes.
+PART_WORDS = 16
+FILTER_BITS = 27
+
+_WORD = re.compile(rb"\S+")
 
 
 def line_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
@@ -35,6 +53,123 @@ def line_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
             .select("_id", "_text_hash", "w.*"))
 
 
+def _runs(words: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """A hash of the ``length`` values from each place on."""
+    found, size = words + np.uint64(seed), 1
+    while size < length:
+        step = min(size, length - size)
+        found = mix(found[:-step] * np.uint64(0x9E3779B97F4A7C15) + found[step:])
+        size += step
+    return found
+
+
+def _smallest(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of the ``length`` values from each place on."""
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def _part_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's short runs, and the smallest in each run of ``WINDOW_WORDS``."""
+    parts = _runs(words, PART_WORDS, 1)
+    return parts, _smallest(parts, WINDOW_WORDS - PART_WORDS + 1)
+
+
+def repeated_parts(docs: DataFrame) -> np.ndarray:
+    """Which hashes of short runs stand in several places, as bits by their top ``FILTER_BITS`` bits."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for text in binary_column(batch, "text"):
+                words = word_hashes(text)
+                if len(words) >= WINDOW_WORDS:
+                    parts, least = _part_hashes(words)
+                    # A short run counts if it is the smallest of any run around it.
+                    reach = WINDOW_WORDS - PART_WORDS
+                    around = ~_smallest(~np.pad(least, reach), reach + 1)
+                    found.append(parts[parts == around])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["h"])
+
+    place = F.shiftrightunsigned("h", 64 - FILTER_BITS) + 1
+    rows = (docs.select("text").mapInArrow(emit, "h bigint").groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+            .where("n > 1").groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    table = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
+    for row in rows.toLocalIterator():
+        table[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def word_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of runs of ``WINDOW_WORDS`` words that may stand elsewhere.
+
+    Returns ``_id, _text_hash, start, end, h1, h2, runs``. Neighbouring runs whose
+    smallest hash (``h1``) is at the same place are one stretch; ``h2`` is the
+    hash of the stretch, ``runs`` has those of its runs. All runs that do stand
+    elsewhere are among them. ``start`` and ``end`` are positions among the
+    text's words; upper and lower case A-Z are equal.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_parts(docs))
+    rows = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash"), "text")
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
+        for batch in batches:
+            found: list[tuple[np.ndarray, ...]] = []
+            for k, text in enumerate(binary_column(batch, "text")):
+                words = word_hashes(text)
+                if len(words) < WINDOW_WORDS:
+                    continue
+                parts, least = _part_hashes(words)
+                bit = (least >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                known = (table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                if not known.any():
+                    continue
+                moved = (least[1:] != least[:-1]) | (parts[:len(least) - 1] == least[:-1])
+                first = np.flatnonzero(np.append(True, moved))
+                size = np.diff(first, append=len(least))
+                runs = _runs(words, WINDOW_WORDS, 2)
+                place = (np.arange(len(runs)) - np.repeat(first, size)).astype(np.uint64)
+                whole = np.add.reduceat(mix(runs + place * np.uint64(0x9E3779B97F4A7C15)), first)
+                chosen = known[first]
+                found.append((np.full(chosen.sum(), k), first[chosen], size[chosen], least[first[chosen]],
+                              whole[chosen], runs[known]))
+            if found:
+                same, first, size, least, whole, runs = map(np.concatenate, zip(*found))
+                offsets = np.append(0, np.cumsum(size)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("_id").take(pa.array(same)), batch.column("_text_hash").take(pa.array(same)),
+                     pa.array(first.astype(np.int32)), pa.array((first + size + WINDOW_WORDS - 2).astype(np.int32)),
+                     pa.array(least.view(np.int64)), pa.array(whole.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(runs.view(np.int64)))],
+                    names=["_id", "_text_hash", "start", "end", "h1", "h2", "runs"])
+
+    kind = rows.schema["_id"].dataType.simpleString()
+    return rows.mapInArrow(emit, f"_id {kind}, _text_hash bigint, start int, end int, h1 bigint, h2 bigint, "
+                                 "runs array<bigint>")
+
+
+def repeated_word_spans(docs: DataFrame) -> DataFrame:
+    """Runs of words that repeat an earlier one: ``_id, _text_hash, start, end``.
+
+    Of equal stretches all but the first repeat it as a whole. Single runs are
+    compared only between different stretches with the same smallest hash.
+    """
+    stretches = cut_lineage(word_stretches(docs))
+    firsts = cut_lineage(stretches.groupBy("h1", "h2")
+                         .agg(F.min(F.struct("_id", "_text_hash", "start", "runs")).alias("s"))
+                         .select("h1", "s.*"))
+    shared = firsts.groupBy("h1").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h1")
+    runs = (firsts.join(shared, "h1").select("_id", "_text_hash", "start", "h1", F.posexplode("runs").alias("at", "h2"))
+            .withColumn("start", F.col("start") + F.col("at")).drop("at")
+            .withColumn("end", F.col("start") + WINDOW_WORDS - 1))
+    return repeated_spans(stretches.drop("runs")).unionByName(repeated_spans(cut_lineage(runs)))
+
+
 def repeated_spans(windows: DataFrame) -> DataFrame:
     """Windows that repeat an earlier one: ``_id, _text_hash, start, end``.
 
@@ -48,35 +183,78 @@ def repeated_spans(windows: DataFrame) -> DataFrame:
             .select("_id", "_text_hash", "start", "end"))
 
 
+def without_spans(text: bytes, lines: list[dict], words: list[dict]) -> tuple[bytes, int]:
+    """A text without spans of its lines and of its words, and how many lines are gone.
+
+    A line goes when none of its words is left, and blank lines go with the
+    words around them. Other white space stays as it is beside words that stay.
+    """
+    all_lines = text.split(b"\n")
+    gone = np.zeros(len(all_lines), bool)
+    for span in lines:
+        gone[span["start"]:span["end"] + 1] = True
+    places = [[m.span() for m in _WORD.finditer(line)] for line in all_lines] if words else []
+    cut = np.zeros(sum(map(len, places)) + 1, bool)
+    for span in words:
+        cut[span["start"]:span["end"] + 1] = True
+    kept, first = [], 0
+    for k, line in enumerate(all_lines):
+        if words and not gone[k]:
+            found = places[k]
+            inside = cut[first:first + len(found)]
+            gone[k] = inside.all() if found else first > 0 and cut[first - 1] and cut[first]
+            if inside.any() and not gone[k]:
+                left = np.flatnonzero(~inside)
+                pieces = [line[:found[0][0]]] if left[0] == 0 else []
+                for n, at in enumerate(left):
+                    if n:
+                        pieces.append(line[found[at - 1][1]:found[at][0]])
+                    pieces.append(line[slice(*found[at])])
+                line = b"".join(pieces) + (line[found[-1][1]:] if not inside[-1] else b"")
+        if words:
+            first += len(places[k])
+        if not gone[k]:
+            kept.append(line)
+    return b"\n".join(kept), int(gone.sum())
+
+
+def _cut(text: pa.Array, lines: pa.Array, words: pa.Array) -> pa.Array:
+    binary = pa.large_binary() if pa.types.is_large_string(text.type) else pa.binary()
+    rows = [(None, 0) if t is None else without_spans(t, a.as_py() or [], b.as_py() or [])
+            for t, a, b in zip(text.cast(binary).to_pylist(), lines, words)]
+    return pa.StructArray.from_arrays(
+        [pa.array([r[0] for r in rows], pa.binary()).cast(pa.string()), pa.array([r[1] for r in rows], pa.int64())],
+        names=["text", "gone"])
+
+
 def remove_repeated_passages(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
-    """Documents without the later occurrences of passages of ``lines`` lines.
+    """Documents without the later occurrences of passages of ``lines`` lines or 50 words.
 
-    Repeated windows may overlap; the lines they cover are removed together,
-    so a long passage goes as a whole. The first occurrence (smallest doc_id,
-    then position) stays. Adds ``n_lines`` and ``n_removed``, replacing
-    columns of these names; other columns pass through.
+    Repeated windows may overlap; the lines and words they cover are removed
+    together, so a long passage goes as a whole, also where it starts or ends
+    within a line. The first occurrence (smallest doc_id, then position)
+    stays. Adds ``n_lines`` and ``n_removed`` (lines of which nothing is left),
+    replacing columns of these names; other columns pass through.
 
-    Documents with fewer filled lines than ``lines``, null texts among them,
-    stay as they are. Rows that repeat both id and text are one document and
-    keep the same lines. A document can lose all its lines; its text is then
-    empty. An empty table gives an empty result.
+    Documents with fewer filled lines than ``lines`` and fewer than 50 words,
+    null texts among them, stay as they are. Rows that repeat both id and text
+    are one document and keep the same text. A document can lose all its lines;
+    its text is then empty. An empty table gives an empty result.
     """
-    spans = repeated_spans(cut_lineage(line_windows(docs, lines)))
+    spans = (repeated_spans(cut_lineage(line_windows(docs, lines))).withColumn("by_word", F.lit(False))
+             .unionByName(repeated_word_spans(docs).withColumn("by_word", F.lit(True))))
+    span = F.struct("start", "end")
     covered = (spans.groupBy("_id", "_text_hash")
-               .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+               .agg(F.collect_list(F.when(~F.col("by_word"), span)).alias("_line_spans"),
+                    F.collect_list(F.when(F.col("by_word"), span)).alias("_word_spans")))
     joined = docs.join(covered, F.col("doc_id").eqNullSafe(F.col("_id"))
                        & (F.xxhash64("text") == F.col("_text_hash")), "left")
-    all_lines = F.split("text", "\n", -1)
-    gone = F.flatten(F.transform("_spans", lambda s: F.sequence(s["start"], s["end"])))
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
-    kept = F.transform("_kept", lambda i: F.get("_lines", i))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    n_lines = F.coalesce(F.size("_lines"), F.lit(0))
-    return (joined.withColumn("_lines", all_lines)
-            .withColumn("_kept", F.when(F.col("_spans").isNotNull(), places))
+    found = F.col("_text_hash").isNotNull()
+    cut = F.arrow_udf(_cut, "text string, gone bigint")
+    return (joined.withColumn("_cut", cut(F.when(found, F.col("text")), "_line_spans", "_word_spans"))
             .select(*others,
-                    F.when(F.col("_kept").isNull(), F.col("text"))
-                    .otherwise(F.array_join(kept, "\n")).alias("text"),
-                    F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-                    F.when(F.col("_kept").isNull(), 0).otherwise(n_lines - F.size("_kept"))
-                    .cast("long").alias("n_removed")))
+                    F.when(found, F.col("_cut.text")).otherwise(F.col("text")).alias("text"),
+                    F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1)))
+                    .cast("long").alias("n_lines"),
+                    F.when(found, F.col("_cut.gone")).otherwise(0).cast("long").alias("n_removed")))

@@ -96,6 +96,17 @@ def test_line_dedup_removes_later_passages_only(spark):
     assert [rows[k].n_removed for k in range(4)] == [0, 5, 0, 3]
 
 
+def test_line_dedup_removes_passages_within_lines(spark):
+    passage, late = prose(10, 55), prose(11, 70)
+    one, two = f"{prose(12, 9)}  {passage} {prose(13, 9)}", f"{prose(14, 9)} {passage}  {prose(15, 9)}"
+    broken = late.replace(" ", "\n\n", 40).replace("\n\n", " ", 30)
+    texts = [one, two, f"{prose(16, 70)} {late}", f"{prose(17, 5)} {broken} end\nlast", passage, " ".join(passage.split()[:49])]
+    rows = {r.doc_id: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [rows[k].text for k in range(6)] == [
+        one, f"{prose(14, 9)}  {prose(15, 9)}", texts[2], f"{prose(17, 5)}\nend\nlast", "", texts[5]]
+    assert [rows[k].n_removed for k in range(6)] == [0, 0, 0, 19, 1, 0]
+
+
 def test_mix_meets_budgets_and_agrees_on_reruns(spark):
     rows = [(k, prose(k, 5 + k % 40), "en", "abc"[min(k % 7, 2)], 1) for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
