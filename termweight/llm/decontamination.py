@@ -26,10 +26,12 @@ from termweight.session import cut_lineage
 
 Q = 8
 WINDOW = 80
+# Letters from one window's start to the next.
+STEP = 5
 MAX_EDITS = 6
 LEAST_CHARS = 20
 # Benchmark bytes searched for in one pass over the documents.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 500_000
 PIECE = 1 << 20
 FLAG_BITS = 22
 
@@ -94,7 +96,7 @@ class PassageIndex:
             codes = np.trim_zeros(letters(text))
             if len(codes) >= LEAST_CHARS:
                 last = max(0, len(codes) - WINDOW)
-                for start in sorted({*range(0, last, WINDOW // 2), last}):
+                for start in sorted({*range(0, last, STEP), last}):
                     items.append(item)
                     windows.append(codes[start:start + WINDOW])
         grams = [qgrams(w) for w in windows]
@@ -178,11 +180,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document and item: ``doc_id, item_id, n_windows`` (how
     many of the item's windows were found) and ``edits`` (in the closest).
-    A window of 80 characters is found with up to 6 edits; a shorter item is
-    one window with as many edits in proportion. Items under 20 characters, null
+    A window of 80 characters is found with up to 6 edits, and one starts every 5
+    characters, so excerpts are found wherever in an item they start; a shorter
+    item is one window with as many edits in proportion. Items under 20 characters, null
     ones among them, are no evidence and are not searched for.
 
-    The benchmark is the smaller side: it is read in blocks of about 4 MB, each
+    The benchmark is the smaller side: it is read in blocks of about 0.5 MB, each
     of which is searched for in one pass over the documents. Null and empty
     texts hold nothing. Repeated documents give repeated rows.
     """

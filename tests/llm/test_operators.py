@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termweight.llm import jobs
 from termweight.llm.components import connected_components
-from termweight.llm.decontamination import benchmark_passages
+from termweight.llm.decontamination import PassageIndex, benchmark_passages
 from termweight.llm.hashing import PIECE, word_hashes
 from termweight.llm.language import document_languages
 from termweight.llm.licenses import scan_licenses
@@ -88,6 +88,16 @@ def test_benchmark_passages_with_edits(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 0), (2, 2), (3, 4)}
 
 
+def test_benchmark_excerpts_from_the_middle_of_an_item():
+    item = prose(120, 60)
+    index = PassageIndex.build([item.encode()])
+    starts = [k + 1 for k, c in enumerate(item[:-81]) if c == " "]
+    assert len(starts) > 30
+    for start in starts:
+        excerpt = item[start:item.find(" ", start + 80) if " " in item[start + 80:] else None]
+        assert index.passages(f"{prose(121)} {excerpt} {prose(122)}".encode()), start
+
+
 def test_line_dedup_removes_later_passages_only(spark):
     a, b, c, d, e = (prose(k, 6) for k in range(5))
     texts = ["\n".join([a, b, c, d]), "\n".join([e, a, "", b, c + " ", d, e]), "\n".join([a, b]), "\n".join([a, b, c])]
