@@ -21,7 +21,7 @@ from termweight.llm.prefix_sums import attach
 from termweight.session import cut_lineage
 
 GRAM_BITS = 16
-# Labelled documents the n-gram model is fitted on, about.
+# Labelled documents of each language the n-gram model is fitted on, about.
 TRAINING_ROWS = 4000
 # Weight of what a wider group of documents says, in documents.
 PRIOR_DOCS = 10.0
@@ -43,12 +43,14 @@ def grams(text: bytes | None) -> Iterator[np.ndarray]:
 def ngram_model(docs: DataFrame, label: str, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each n-gram bucket in them.
 
-    Fitted on about ``rows`` labelled documents, picked by a hash of their id.
+    Fitted on about ``rows`` labelled documents of each language, picked by a
+    hash of their id, or all where there are fewer. So every label is a language.
     Each bucket is smoothed by its share in all languages together.
     """
     labelled = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    labelled = labelled.select("doc_id", F.col(label).alias("label"), "text")
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    chosen = labelled.join(F.broadcast(sizes), "label").where(F.pmod(F.xxhash64("doc_id"), "size") < rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
@@ -57,12 +59,12 @@ def ngram_model(docs: DataFrame, label: str, rows: int = TRAINING_ROWS) -> tuple
                 table = tables.setdefault(name, np.zeros(1 << GRAM_BITS, np.int64))
                 for found in grams(text):
                     table += np.bincount(found, minlength=len(table))
-        yield pa.RecordBatch.from_pydict({
-            "label": pa.array(list(tables), pa.string()),
-            "counts": pa.array([t.tobytes() for t in tables.values()], pa.binary())})
+        for name, table in tables.items():
+            yield pa.RecordBatch.from_pydict({
+                "label": pa.array([name], pa.string()), "counts": pa.array([table.tobytes()], pa.binary())})
 
     totals: dict[str, np.ndarray] = {}
-    for row in (chosen.select(F.col(label).alias("label"), "text").repartition(8)
+    for row in (chosen.select("label", "text").repartition(8)
                 .mapInArrow(count, "label string, counts binary").toLocalIterator()):
         totals[row["label"]] = totals.get(row["label"], 0) + np.frombuffer(row["counts"], np.int64)
     names = sorted(totals)

@@ -14,7 +14,7 @@ from termweight.llm import jobs
 from termweight.llm.components import connected_components
 from termweight.llm.decontamination import PassageIndex, benchmark_passages
 from termweight.llm.hashing import PIECE, word_hashes
-from termweight.llm.language import document_languages
+from termweight.llm.language import document_languages, ngram_model
 from termweight.llm.licenses import scan_licenses
 from termweight.llm.line_dedup import remove_repeated_passages
 from termweight.llm.mixing import mixed_documents, plan_mix, word_count
@@ -159,6 +159,12 @@ def test_exact_personal_data():
     assert exact_spans("a" * 100_000 + "@" * 1000) == []
 
 
+def test_rare_languages_are_known(spark):
+    rows = [(k, prose(k, 5), "is" if k in (700, 1400) else "en") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert ngram_model(docs, "lang", rows=20)[0] == ["en", "is"]
+
+
 def test_languages_of_unlabelled_documents(spark, small_tables):
     docs = spark.read.parquet(os.path.join(small_tables, "documents.parquet"))
     hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 3 != 0, F.col("lang")))
