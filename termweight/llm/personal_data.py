@@ -25,7 +25,8 @@ KINDS = ["email", "ip", "card", "phone"]
 # Documents the model learns from, at most, and runs of words taken from them.
 TRAINING_DOCS = 2000
 TRAINING_RUNS = 500
-# Parts (runs of letters or digits, and single marks) of a span and of a run of words.
+# Parts (runs of letters or digits, and single marks) of a span, and of a run of words
+# to learn from. Longer runs are searched as a whole, so many parts at a time.
 SPAN_PARTS = 12
 RUN_PARTS = 24
 STEPS, RATE, PENALTY = 120, 0.3, 1e-3
@@ -76,8 +77,11 @@ def exact_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Parts of neighbouring words that hold a digit or ``@``, as ``(start, end)``."""
+def runs(text: str, most: int | None = None) -> Iterator[list[tuple[int, int]]]:
+    """Parts of neighbouring words that hold a digit or ``@``, as ``(start, end)``.
+
+    Runs of over ``most`` parts, if given, are cut.
+    """
     parts: list[tuple[int, int]] = []
     last = 0
     for hint in _HINT.finditer(text):
@@ -92,7 +96,7 @@ def runs(text: str) -> Iterator[list[tuple[int, int]]]:
             yield parts
             parts = []
         for m in _PART.finditer(text, start, end):
-            if len(parts) == RUN_PARTS:
+            if len(parts) == most:
                 yield parts
                 parts = []
             parts.append(m.span())
@@ -116,15 +120,18 @@ def span_features(span: str, before: str, after: str) -> list[float]:
             after in "@." and after != "", any(c.isspace() for c in span)]
 
 
-def candidates(text: str, parts: list[tuple[int, int]]) -> np.ndarray:
-    """Features of all spans by last part and length: ``(parts, SPAN_PARTS, features)``."""
+def candidates(text: str, parts: list[tuple[int, int]], first: int = 0) -> np.ndarray:
+    """Features of all spans by last part and length: ``(RUN_PARTS, SPAN_PARTS, features)``.
+
+    Last parts are those from ``first`` on.
+    """
     width = len(span_features("x", "", ""))
     out = np.zeros((RUN_PARTS, SPAN_PARTS, width), np.float32)
-    for last, (_, end) in enumerate(parts):
+    for last, (_, end) in enumerate(parts[first:first + RUN_PARTS], first):
         for length in range(min(SPAN_PARTS, last + 1)):
             start = parts[last - length][0]
-            out[last, length] = span_features(text[start:end], text[start - 1:start] if start else "",
-                                              text[end:end + 1])
+            out[last - first, length] = span_features(text[start:end], text[start - 1:start] if start else "",
+                                                      text[end:end + 1])
     return out
 
 
@@ -161,7 +168,7 @@ def fit(examples: list[tuple[str, list[Span]]]) -> np.ndarray:
     """Weights by feature and kind, from texts with their spans."""
     features, truth, sizes = [], [], []
     for text, spans in examples:
-        for parts in runs(text):
+        for parts in runs(text, RUN_PARTS):
             if len(features) == TRAINING_RUNS:
                 break
             gold = np.zeros((RUN_PARTS, SPAN_PARTS, len(KINDS)), np.float32)
@@ -191,19 +198,22 @@ def fit(examples: list[tuple[str, list[Span]]]) -> np.ndarray:
 
 def best_spans(text: str, parts: list[tuple[int, int]], weights: np.ndarray) -> list[Span]:
     """The likeliest division of a run into spans and other parts."""
-    scores = candidates(text, parts) @ weights
-    kinds, values = scores.argmax(axis=2), scores.max(axis=2)
-    best, back = [0.0], []
+    best, back, kinds = [0.0], [], []
     for t in range(len(parts)):
-        options = [best[t], *(best[t - d] + values[t, d] for d in range(min(SPAN_PARTS, t + 1)))]
+        at = t % RUN_PARTS
+        if at == 0:
+            scores = candidates(text, parts, t) @ weights
+            values = scores.max(axis=2)
+        options = [best[t], *(best[t - d] + values[at, d] for d in range(min(SPAN_PARTS, t + 1)))]
         choice = int(np.argmax(options))
         best.append(float(options[choice]))
         back.append(choice)
+        kinds.append(int(scores[at, choice - 1].argmax()))
     found, t = [], len(parts) - 1
     while t >= 0:
         if back[t]:
             first = t - back[t] + 1
-            found.append((parts[first][0], int(kinds[t, back[t] - 1]), parts[t][1]))
+            found.append((parts[first][0], kinds[t], parts[t][1]))
         t -= max(1, back[t])
     return found[::-1]
 

@@ -18,7 +18,7 @@ from termweight.llm.language import document_languages, ngram_model
 from termweight.llm.licenses import scan_licenses
 from termweight.llm.line_dedup import remove_repeated_passages
 from termweight.llm.mixing import mixed_documents, plan_mix, word_count
-from termweight.llm.personal_data import exact_spans
+from termweight.llm.personal_data import all_spans, exact_spans, fit
 from termweight.llm.shingle_join import near_copies
 from termweight.llm.url_rules import judge_addresses
 from tests.conftest import data_root
@@ -159,6 +159,17 @@ def test_exact_personal_data():
     assert exact_spans("a" * 100_000 + "@" * 1000) == []
 
 
+def test_personal_data_in_long_lists():
+    # Made-up numbers that belong to nobody.
+    def listed(numbers):
+        text = " ".join(numbers)
+        return text, [(m.start(), 3, m.end()) for m in re.finditer(r"\S+", text)]
+
+    weights = fit([listed([f"{200 + k}-555-{1000 + 37 * k}"] * (1 + k % 3)) for k in range(60)])
+    text, spans = listed([f"919-555-{4000 + k}" for k in range(100)])
+    assert all_spans(text, [], weights) == spans
+
+
 def test_rare_languages_are_known(spark):
     rows = [(k, prose(k, 5), "is" if k in (700, 1400) else "en") for k in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
