@@ -14,9 +14,11 @@ from termweight.llm import (
     language,
     licenses,
     line_dedup,
+    main_text,
     mixing,
     personal_data,
     quality,
+    ranked_search,
     shingle_join,
     url_rules,
 )
@@ -95,3 +97,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where personal data stands in all documents."""
     return personal_data.personal_data(_table(spark, tables_dir, "documents"))
+
+
+def ranked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, out of all."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"),
+                                        _table(spark, tables_dir, "benchmark"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
