@@ -30,7 +30,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * _MIX
 
 
-def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
+def pieces(data: np.ndarray) -> Iterator[np.ndarray]:
     """The bytes of a text in pieces of about ``PIECE``, cut at white space."""
     start = 0
     while len(data) - start > PIECE:
@@ -50,7 +50,7 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     """A 64-bit hash of each word of a UTF-8 text, in order (null: none)."""
     global _POWERS
     found = []
-    for piece in _pieces(np.frombuffer(text or b"", np.uint8)):
+    for piece in pieces(np.frombuffer(text or b"", np.uint8)):
         codes = _FOLD[piece]
         edges = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
         starts, lengths = edges[::2], edges[1::2] - edges[::2]

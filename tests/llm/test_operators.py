@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termweight.llm import jobs
+from termweight.llm import jobs, line_dedup
 from termweight.llm.components import connected_components
 from termweight.llm.decontamination import PassageIndex, benchmark_passages
 from termweight.llm.hashing import PIECE, word_hashes
@@ -34,6 +34,14 @@ def test_word_hashes_ignore_case_spacing_and_cuts():
     assert len(word_hashes(None)) == len(word_hashes(b" \n")) == 0
 
 
+def test_quick_word_hashes_tell_the_same_words_apart():
+    text = f"{prose(1, 300_000)}\n\tX {'y' * 3 * PIECE} x".encode()
+    quick, slow = line_dedup._word_hashes(text), word_hashes(text)
+    assert len(quick) == len(slow) == 300_003 and quick[-1] == quick[-3]
+    assert len(np.unique(quick)) == len(np.unique(slow)) == len(np.unique(np.stack([quick, slow]), axis=1).T)
+    assert len(line_dedup._word_hashes(None)) == len(line_dedup._word_hashes(b" \n")) == 0
+
+
 def test_components_match_union_find(spark):
     rng = np.random.default_rng(3)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 300, (260, 2))] + [(k, k + 1) for k in range(400, 440)]
@@ -117,6 +125,33 @@ def test_line_dedup_removes_passages_within_lines(spark):
     assert [rows[k].n_removed for k in range(6)] == [0, 0, 0, 19, 1, 0]
 
 
+def test_first_occurrences_stay_whole(spark):
+    line, phrase = prose(20, 6), prose(21, 20)
+    texts = ["\n".join([line] * 9), " ".join([phrase] * 6), f"{prose(22, 9)} {' '.join([phrase] * 3)} {prose(23, 9)}"]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert found == {0: "\n".join([line] * 3), 1: " ".join((phrase.split() * 6)[:50]), 2: f"{prose(22, 9)} {prose(23, 9)}"}
+
+
+def test_repeated_words_match_brute_force(spark):
+    """Texts put together from a few phrases, so that runs repeat within texts and between them."""
+    rng = np.random.default_rng(5)
+    parts = [prose(k, int(n)) for k, n in enumerate(rng.integers(3, 45, 14))] + ["the the the"]
+    texts = [" ".join(parts[k] for k in rng.choice(len(parts), rng.integers(2, 12))) for _ in range(60)]
+    first: dict[tuple, tuple] = {}
+    expected = []
+    for doc, text in enumerate(texts):
+        words = text.split()
+        gone = set()
+        for start in range(len(words) - 49):
+            place = first.setdefault(tuple(words[start:start + 50]), (doc, start))
+            if place != (doc, start):
+                begin = max(start, place[1] + 50) if place[0] == doc else start
+                gone |= set(range(begin, start + 50))
+        expected.append(" ".join(w for k, w in enumerate(words) if k not in gone))
+    found = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [found[k].strip() for k in range(60)] == expected
+
+
 def test_mix_meets_budgets_and_agrees_on_reruns(spark):
     rows = [(k, prose(k, 5 + k % 40), "en", "abc"[min(k % 7, 2)], 1) for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
