@@ -9,12 +9,14 @@ without that setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package is written for: adaptive execution
 # (runtime partition coalescing, broadcast conversion of small join sides
@@ -119,7 +121,48 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def cut_lineage(df):
+class TemporaryTables:
+    """Deletes the tables that ``cut_lineage`` stores within a ``with`` block when it ends.
+
+    ``keep`` stores a table that outlives the block. Results that still read
+    deleted tables can't be used after it, so what a job returns must be kept.
+    The files of shuffles that nothing refers to any more are freed as well.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> TemporaryTables:
+        self._outer = _temporary.get()
+        _temporary.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _temporary.set(self._outer)
+        jvm = self._spark.sparkContext._jvm
+        for path in self._paths:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        gc.collect()
+        jvm.System.gc()
+
+    def add(self, path: str) -> None:
+        self._paths.append(path)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` beyond this block, as ``cut_lineage`` would have outside it."""
+        _temporary.set(self._outer)
+        try:
+            return cut_lineage(df)
+        finally:
+            _temporary.set(self)
+
+
+_temporary: ContextVar[TemporaryTables | None] = ContextVar("temporary_tables", default=None)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame that later steps read several times.
 
     Writes it as a Parquet table in a new folder of the shared folder and
@@ -129,5 +172,8 @@ def cut_lineage(df):
     """
     spark = df.sparkSession
     path = job_folder(spark, "lineage", uuid.uuid4().hex)
+    tables = _temporary.get()
+    if tables:
+        tables.add(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
