@@ -648,6 +648,33 @@ FROM asked WHERE term NOT IN (SELECT term FROM counts)
 GROUP BY term
 """)
 
+PHRASE_SEARCH_REQUESTS = _sql(f"""
+WITH {_CORPUS},
+phrases AS (
+    SELECT DISTINCT request_id, list_filter(regexp_extract_all(lower(query), '@TOKEN@'),
+                                            lambda x: regexp_matches(x, '[a-z]')) AS words
+    FROM search_requests WHERE build_id IS NULL
+),
+numbered AS (
+    SELECT words, row_number() OVER () AS phrase, len(words) AS length
+    FROM (SELECT DISTINCT words FROM phrases WHERE len(words) > 1)
+),
+slots AS (SELECT phrase, length, unnest(words) AS term, generate_subscripts(words, 1) AS slot FROM numbered),
+places AS (
+    SELECT doc_id, path, line_no, unnest(words) AS term, generate_subscripts(words, 1) AS pos
+    FROM (SELECT doc_id, path, line_no, list_filter(regexp_extract_all(lower(line), '@TOKEN@'),
+                                                    lambda x: regexp_matches(x, '[a-z]')) AS words
+          FROM corpus)
+),
+hits AS (
+    SELECT phrase, doc_id FROM slots JOIN places USING (term)
+    GROUP BY phrase, length, doc_id, path, line_no, pos - slot HAVING count(*) = length
+)
+SELECT request_id, doc_id, count(*)::BIGINT AS n_hits
+FROM phrases JOIN numbered USING (words) JOIN hits USING (phrase)
+GROUP BY request_id, doc_id
+""")
+
 QUERY_LOG_TERM_COUNTS = _sql("""
 WITH reqs AS (
     SELECT DISTINCT ON (request_id) request_id, asked_at,
