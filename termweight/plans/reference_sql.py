@@ -774,3 +774,38 @@ WITH {_FEED}
 SELECT c.term, c.doc_id, (1 + log10(c.n)) * log10(1 + ((SELECT n FROM n_docs) // d.df)) AS tfidf
 FROM counts c JOIN dfs d USING (term)
 """)
+
+INDEX_CHANGE_SET = _sql(f"""
+WITH old_index AS (WITH {_CORPUS} SELECT term, doc_id, tfidf FROM postings),
+new_index AS ({UPDATED_TFIDF_INDEX}),
+entries AS (
+    SELECT term, doc_id, o.tfidf AS old_tfidf, n.tfidf AS new_tfidf,
+           CASE WHEN o.tfidf IS NULL THEN 'added' WHEN n.tfidf IS NULL THEN 'removed'
+                WHEN abs(n.tfidf - o.tfidf) > 1e-9 THEN 'changed' END AS change
+    FROM old_index o FULL JOIN new_index n USING (term, doc_id)
+)
+SELECT term, doc_id, change, old_tfidf, new_tfidf FROM entries WHERE change IS NOT NULL
+""")
+
+INDEX_REFRESH_IMPACT = _sql(f"""
+WITH old_index AS (WITH {_CORPUS} SELECT term, doc_id, tfidf FROM postings),
+new_index AS ({UPDATED_TFIDF_INDEX}),
+asked AS (
+    SELECT DISTINCT request_id, unnest(list_filter(regexp_extract_all(lower(query), '@TOKEN@'),
+                                                   lambda x: regexp_matches(x, '[a-z]'))) AS term
+    FROM search_requests WHERE build_id IS NULL
+),
+scores AS (
+    SELECT side, request_id, doc_id, sum(tfidf) AS score
+    FROM asked JOIN (SELECT 'old' AS side, * FROM old_index UNION ALL SELECT 'new', * FROM new_index) USING (term)
+    GROUP BY side, request_id, doc_id
+),
+best AS (
+    SELECT side, request_id, doc_id FROM scores
+    QUALIFY row_number() OVER (PARTITION BY side, request_id ORDER BY round(score, 9) DESC, doc_id) <= 10
+),
+moves AS (SELECT request_id, doc_id, bool_or(side = 'old') AS was, bool_or(side = 'new') AS now FROM best GROUP BY ALL)
+SELECT request_id, count_if(was AND now)::BIGINT AS n_kept, count_if(was AND NOT now)::BIGINT AS n_dropped,
+       count_if(now AND NOT was)::BIGINT AS n_new
+FROM moves GROUP BY request_id
+""")
