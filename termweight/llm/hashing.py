@@ -30,17 +30,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * _MIX
 
 
-def pieces(data: np.ndarray) -> Iterator[np.ndarray]:
-    """The bytes of a text in pieces of about ``PIECE``, cut at white space."""
+def pieces(data: np.ndarray, size: int = PIECE) -> Iterator[np.ndarray]:
+    """The bytes of a text in pieces of about ``size``, cut at white space."""
     start = 0
-    while len(data) - start > PIECE:
-        end = start + PIECE
+    while len(data) - start > size:
+        end = start + size
         while end < len(data):
-            blank = np.flatnonzero(_FOLD[data[end:end + PIECE]] == 0)
+            blank = np.flatnonzero(_FOLD[data[end:end + size]] == 0)
             if len(blank):
                 end += int(blank[0])
                 break
-            end += PIECE
+            end += size
         yield data[start:end]
         start = min(end, len(data))
     yield data[start:]

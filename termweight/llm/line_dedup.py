@@ -19,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweight.llm.hashing import PIECE, binary_column, mix, pieces
+from termweight.llm.hashing import binary_column, mix, pieces
 from termweight.session import TemporaryTables, cut_lineage
 
 WINDOW_LINES = 3
 WINDOW_WORDS = 50
 # Words of the shorter runs.
 PART_WORDS = 16
+# Bytes of a text that are hashed at once.
+HASHED_BYTES = 1 << 16
+# Hashes of runs that a task holds before it hands them on.
+HELD_RUNS = 1 << 18
 # Bits of a table of hashes: at least 256 for each hash, within these powers of two.
 TABLE_BITS = (15, 30)
 
@@ -34,7 +38,7 @@ _WORD = re.compile(rb"\S+")
 _CODES = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1)
 _CODES[[0x20, *range(0x09, 0x0E)]] = 0
 _BASE = 0x9E3779B97F4A7C15
-_POWERS, _INVERSES = (np.multiply.accumulate(np.full(2 * PIECE, base, np.uint64))
+_POWERS, _INVERSES = (np.multiply.accumulate(np.full(2 * HASHED_BYTES, base, np.uint64))
                       for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
@@ -66,12 +70,12 @@ def line_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
 def _word_hashes(text: bytes | None) -> np.ndarray:
     """A hash of each word of a text, in order (null: none); A-Z count as a-z."""
     found = [np.empty(0, np.uint64)]
-    for piece in pieces(np.frombuffer(text or b"", np.uint8)):
+    for piece in pieces(np.frombuffer(text or b"", np.uint8), HASHED_BYTES):
         codes = _CODES[piece]
         filled = codes != 0
         first = np.flatnonzero(filled & ~np.append(False, filled[:-1])) if len(piece) else []
         if len(first):
-            # In a piece with a word of more than a megabyte the powers start over.
+            # In a piece with a very long word the powers start over.
             powers = np.resize(_POWERS, len(codes)) if len(codes) > len(_POWERS) else _POWERS[:len(codes)]
             found.append(mix(np.add.reduceat(codes * powers, first) * _INVERSES[first % len(_INVERSES)]))
     return np.concatenate(found)
@@ -181,37 +185,50 @@ def word_stretches(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(hash_table(repeated_parts(docs)))
     rows = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash"), "text")
 
+    def stretches(text: bytes | None) -> tuple[np.ndarray, ...] | None:
+        words = _word_hashes(text)
+        if len(words) < WINDOW_WORDS:
+            return None
+        parts, least = _part_hashes(words)
+        moved = np.append(True, (least[1:] != least[:-1]) | (parts[:len(least) - 1] == least[:-1]))
+        if not in_table(shared.value, least[moved]).any():
+            return None
+        runs = _runs(words, WINDOW_WORDS, 2)
+        skip = _overlap(runs, least[moved])
+        moved[1:] |= skip[1:] != skip[:-1]
+        first = np.flatnonzero(moved)
+        size = np.diff(first, append=len(least))
+        place = (np.arange(len(runs)) - np.repeat(first, size)).astype(np.uint64)
+        whole = np.add.reduceat(mix(runs + place * np.uint64(0x9E3779B97F4A7C15)), first)
+        chosen = in_table(shared.value, least[first])
+        first = first[chosen]
+        return first, skip[first], size[chosen], least[first], whole[chosen], runs[np.repeat(chosen, size)]
+
+    def table(batch: pa.RecordBatch, texts: list[int], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        same = pa.array(np.repeat(texts, [len(f[0]) for f in found]))
+        first, skip, size, least, whole, runs = map(np.concatenate, zip(*found))
+        offsets = np.append(0, np.cumsum(size)).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("_id").take(same), batch.column("_text_hash").take(same),
+             pa.array(first.astype(np.int32)), pa.array(skip.astype(np.int32)),
+             pa.array(least.view(np.int64)), pa.array(whole.view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(offsets), pa.array(runs.view(np.int64)))],
+            names=["_id", "_text_hash", "start", "skip", "h1", "h2", "runs"])
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[np.ndarray, ...]] = []
+            texts, found, held = [], [], 0
             for k, text in enumerate(binary_column(batch, "text")):
-                words = _word_hashes(text)
-                if len(words) < WINDOW_WORDS:
-                    continue
-                parts, least = _part_hashes(words)
-                moved = np.append(True, (least[1:] != least[:-1]) | (parts[:len(least) - 1] == least[:-1]))
-                if not in_table(shared.value, least[moved]).any():
-                    continue
-                runs = _runs(words, WINDOW_WORDS, 2)
-                skip = _overlap(runs, least[moved])
-                moved[1:] |= skip[1:] != skip[:-1]
-                first = np.flatnonzero(moved)
-                size = np.diff(first, append=len(least))
-                place = (np.arange(len(runs)) - np.repeat(first, size)).astype(np.uint64)
-                whole = np.add.reduceat(mix(runs + place * np.uint64(0x9E3779B97F4A7C15)), first)
-                chosen = in_table(shared.value, least[first])
-                first = first[chosen]
-                found.append((np.full(len(first), k), first, skip[first], size[chosen], least[first],
-                              whole[chosen], runs[np.repeat(chosen, size)]))
+                stretch = stretches(text)
+                if stretch:
+                    texts.append(k)
+                    found.append(stretch)
+                    held += len(stretch[-1])
+                if held > HELD_RUNS:
+                    yield table(batch, texts, found)
+                    texts, found, held = [], [], 0
             if found:
-                same, first, skip, size, least, whole, runs = map(np.concatenate, zip(*found))
-                offsets = np.append(0, np.cumsum(size)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("_id").take(pa.array(same)), batch.column("_text_hash").take(pa.array(same)),
-                     pa.array(first.astype(np.int32)), pa.array(skip.astype(np.int32)),
-                     pa.array(least.view(np.int64)), pa.array(whole.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(runs.view(np.int64)))],
-                    names=["_id", "_text_hash", "start", "skip", "h1", "h2", "runs"])
+                yield table(batch, texts, found)
 
     kind = rows.schema["_id"].dataType.simpleString()
     return rows.mapInArrow(emit, f"_id {kind}, _text_hash bigint, start int, skip int, h1 bigint, h2 bigint, "
