@@ -28,9 +28,11 @@ WINDOW_WORDS = 50
 PART_WORDS = 16
 # Bytes of a text that are hashed at once.
 HASHED_BYTES = 1 << 16
+# Texts that are copied out of a batch at once.
+TEXTS_COPIED = 256
 # Hashes of runs that a task holds before it hands them on.
 HELD_RUNS = 1 << 18
-# Bits of a table of hashes: at least 256 for each hash, within these powers of two.
+# Bits of a table of hashes: at least 64 for each hash, within these powers of two.
 TABLE_BITS = (15, 30)
 
 _WORD = re.compile(rb"\S+")
@@ -115,7 +117,7 @@ def hash_table(hashes: DataFrame) -> np.ndarray:
     """
     hashes = cut_lineage(hashes.select("h"))
     low, high = TABLE_BITS
-    bits = min(max((256 * hashes.count()).bit_length(), low), high)
+    bits = min(max((64 * hashes.count()).bit_length(), low), high)
     place = F.shiftrightunsigned("h", 64 - bits) + 1
     rows = (hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
@@ -141,12 +143,18 @@ def _listed(hashes: DataFrame, column: Column) -> Column:
     return F.arrow_udf(look, "boolean")(column)
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The texts of a batch one by one, with only a few of them copied at a time."""
+    for start in range(0, batch.num_rows, TEXTS_COPIED):
+        yield from binary_column(batch.slice(start, TEXTS_COPIED), "text")
+
+
 def repeated_parts(docs: DataFrame) -> DataFrame:
     """Hashes ``h`` of short runs that stand in several places."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, np.uint64)]
-            for text in binary_column(batch, "text"):
+            for text in _texts(batch):
                 words = _word_hashes(text)
                 if len(words) >= WINDOW_WORDS:
                     parts, least = _part_hashes(words)
@@ -218,7 +226,7 @@ def word_stretches(docs: DataFrame) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, found, held = [], [], 0
-            for k, text in enumerate(binary_column(batch, "text")):
+            for k, text in enumerate(_texts(batch)):
                 stretch = stretches(text)
                 if stretch:
                     texts.append(k)
@@ -336,11 +344,15 @@ def without_spans(text: bytes, lines: list[dict], words: list[dict]) -> tuple[by
 
 def _cut(text: pa.Array, lines: pa.Array, words: pa.Array) -> pa.Array:
     binary = pa.large_binary() if pa.types.is_large_string(text.type) else pa.binary()
-    rows = [(None, 0) if t is None else without_spans(t, a.as_py() or [], b.as_py() or [])
-            for t, a, b in zip(text.cast(binary).to_pylist(), lines, words)]
-    return pa.StructArray.from_arrays(
-        [pa.array([r[0] for r in rows], pa.binary()).cast(pa.string()), pa.array([r[1] for r in rows], pa.int64())],
-        names=["text", "gone"])
+    parts = [pa.array([], pa.struct([("text", pa.string()), ("gone", pa.int64())]))]
+    for start in range(0, len(text), TEXTS_COPIED):
+        some = [column.slice(start, TEXTS_COPIED) for column in (text.cast(binary), lines, words)]
+        rows = [(None, 0) if t is None else without_spans(t, a.as_py() or [], b.as_py() or [])
+                for t, a, b in zip(some[0].to_pylist(), *some[1:])]
+        parts.append(pa.StructArray.from_arrays(
+            [pa.array([r[0] for r in rows], pa.binary()).cast(pa.string()), pa.array([r[1] for r in rows], pa.int64())],
+            names=["text", "gone"]))
+    return pa.concat_arrays(parts)
 
 
 def remove_repeated_passages(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
