@@ -40,8 +40,7 @@ _WORD = re.compile(rb"\S+")
 _CODES = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1)
 _CODES[[0x20, *range(0x09, 0x0E)]] = 0
 _BASE = 0x9E3779B97F4A7C15
-_POWERS, _INVERSES = (np.multiply.accumulate(np.full(2 * HASHED_BYTES, base, np.uint64))
-                      for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+_POWERS = _INVERSES = np.ones(1, np.uint64)
 
 
 def line_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
@@ -71,6 +70,11 @@ def line_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
 
 def _word_hashes(text: bytes | None) -> np.ndarray:
     """A hash of each word of a text, in order (null: none); A-Z count as a-z."""
+    global _POWERS, _INVERSES
+    if len(_POWERS) == 1:
+        # Made once in each task, so that they don't travel with it.
+        _POWERS, _INVERSES = (np.multiply.accumulate(np.full(2 * HASHED_BYTES, base, np.uint64))
+                              for base in (_BASE, pow(_BASE, -1, 1 << 64)))
     found = [np.empty(0, np.uint64)]
     for piece in pieces(np.frombuffer(text or b"", np.uint8), HASHED_BYTES):
         codes = _CODES[piece]
