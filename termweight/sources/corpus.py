@@ -56,11 +56,6 @@ def corpus_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
                     F.col("line").alias("text")))
 
 
-def read_corpus(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The corpus as document-tagged lines: ``doc_id, path, line_no, text``."""
-    return corpus_lines(files, lines)
-
-
 def count_documents(files: DataFrame) -> Column:
     """N: distinct doc_id among visible listed files, empty files included.
 

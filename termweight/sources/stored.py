@@ -159,14 +159,6 @@ def quarantine(lines: DataFrame, builds: DataFrame) -> DataFrame:
             .select("path", "line_no", "line", "reason"))
 
 
-def build_rows(lines: DataFrame, builds: DataFrame, build_id: int,
-               keep_empty_term: bool = False) -> DataFrame:
-    """The parsed rows of one build: ``path, line_no, term, doc_id, value``."""
-    one = builds.where(F.col("build_id") == F.lit(build_id))
-    return (read_weights(lines, one, keep_empty_term=keep_empty_term)
-            .select("path", "line_no", "term", "doc_id", "value"))
-
-
 def read_weight_folder(spark: SparkSession, path: str, fold_case: bool = True,
                        keep_empty_term: bool = False) -> DataFrame:
     """Parse a folder of stored weight lines (as written by this package).
