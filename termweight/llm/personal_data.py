@@ -4,7 +4,8 @@ Exact patterns find e-mail addresses, IP addresses, card and phone numbers in
 their usual form. A semi-Markov model finds more: it scores whole candidate
 spans by what they look like as a whole and chooses boundaries and kinds
 together. It learns from spans of the patterns in a bounded sample of the
-documents, partly rewritten in other forms.
+documents, partly rewritten in other forms or replaced by look-alikes such as
+dates, prices and version numbers.
 
 Only words with a digit or ``@`` and their neighbours can be part of a span, so
 all other text is passed over.
@@ -28,12 +29,15 @@ TRAINING_RUNS = 500
 # Parts (runs of letters or digits, and single marks) of a span, and of a run of words
 # to learn from. Longer runs are searched as a whole, so many parts at a time.
 SPAN_PARTS = 12
+# Characters of the longest span the model considers; longer ones are none of its kinds.
+SPAN_CHARS = 100
 RUN_PARTS = 24
 STEPS, RATE, PENALTY = 120, 0.3, 1e-3
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# Tried only where a number begins: a match never starts within one.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
@@ -117,19 +121,23 @@ def span_features(span: str, before: str, after: str) -> list[float]:
             9 <= digits <= 11, 12 <= digits <= 19, digits >= 12 and span.isascii() and luhn("".join(groups)),
             span[0] == "+", span[0] == "(" or "(" in span and ")" in span, len(groups) in (3, 4), len(span) <= 3,
             not span[-1].isalnum(), before.isalnum() or after.isalnum(), before in "+(@." and before != "",
-            after in "@." and after != "", any(c.isspace() for c in span)]
+            after in "@." and after != "", any(c.isspace() for c in span),
+            [len(g) for g in groups[-3:]] == [3, 3, 4]]
 
 
 def candidates(text: str, parts: list[tuple[int, int]], first: int = 0) -> np.ndarray:
     """Features of all spans by last part and length: ``(RUN_PARTS, SPAN_PARTS, features)``.
 
-    Last parts are those from ``first`` on.
+    Last parts are those from ``first`` on. Spans of over ``SPAN_CHARS``
+    characters have no features: they score 0, like no span.
     """
     width = len(span_features("x", "", ""))
     out = np.zeros((RUN_PARTS, SPAN_PARTS, width), np.float32)
     for last, (_, end) in enumerate(parts[first:first + RUN_PARTS], first):
         for length in range(min(SPAN_PARTS, last + 1)):
             start = parts[last - length][0]
+            if end - start > SPAN_CHARS:
+                break
             out[last - first, length] = span_features(text[start:end], text[start - 1:start] if start else "",
                                                       text[end:end + 1])
     return out
@@ -232,33 +240,57 @@ def all_spans(text: str, exact: list[Span], weights: np.ndarray) -> list[Span]:
     return sorted(exact + added)
 
 
-def _rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
-    """The text with phone numbers without their country code, and its spans."""
+def _forms(kind: int, value: str) -> list[tuple[str, bool]]:
+    """Other ways to write a value, and look-alikes that are no personal data."""
+    digits = re.sub(r"[^0-9]", "", value)
+    if kind == 3:
+        a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
+        return [(f"{a}-{b}-{c}", True), (f"({a}) {b}-{c}", True), (f"{a}.{b}.{c}", True),
+                (f"20{digits[-2:]}-0{int(digits[-1]) % 9 + 1}-1{digits[-3]}", False), (f"{b}-{c}", False)]
+    if kind == 2:
+        return [(".".join(re.findall("[0-9]{1,4}", digits)), True), (f"${digits[:2]},{digits[2:5]}.{digits[5:7]}", False)]
+    if kind == 1:
+        return [(".".join(value.split(".")[:3]), False), (f"{digits[:2]}:{digits[-2:]}", False)]
+    return [(value, True), (value.partition("@")[0] + digits + "1", False)]
+
+
+def _rewritten(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]]:
+    """The text with its personal data in other forms or replaced by look-alikes, and its spans."""
     out, moved, last = "", [], 0
     for start, kind, end in spans:
         if start < last:
             continue
-        value = re.sub(r"^\+[0-9]+ ", "", text[start:end]) if kind == 3 else text[start:end]
+        forms = _forms(kind, text[start:end])
+        value, personal = forms[turn % len(forms)]
         out += text[last:start]
-        moved.append((len(out), kind, len(out) + len(value)))
+        if personal:
+            moved.append((len(out), kind, len(out) + len(value)))
         out, last = out + value, end
     return out + text[last:], moved
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """Weights learned from up to ``TRAINING_DOCS`` documents with digits or ``@``.
+def training_texts(docs: DataFrame) -> list[str]:
+    """Neighbourhoods of digits and ``@`` signs in up to ``TRAINING_DOCS`` different texts.
 
-    They are picked by a hash of their text. Only the neighbourhood of their
-    digits and ``@`` signs goes to the driver.
+    The texts are those of the smallest hashes. A bound on the hash, from the
+    estimated number of texts, leaves about twice as many as needed before
+    anything is taken from them, so what is sorted and sent to the driver
+    doesn't grow with the collection.
     """
+    hinted = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
+    count = hinted.agg(F.approx_count_distinct("h")).first()[0]
+    bound = -2**63 + min(2**64 - 1, 2**64 * 2 * TRAINING_DOCS // max(1, count))
     near = F.regexp_extract_all("text", F.lit(r"(\S{0,40} ?\S{0,40}[0-9@]\S{0,80}(?: \S{0,40}){0,3})"), F.lit(1))
-    rows = (docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
-            .orderBy("h").limit(TRAINING_DOCS).select(F.slice(near, 1, 20).alias("near")).collect())
-    texts = [text for row in rows for text in row["near"]]
-    plain = [(text, exact_spans(text)) for text in texts]
-    mixed = [x for text, spans in plain for x in ((text, spans), _rewritten(text, spans))[:1 + any(
-        kind == 3 for _, kind, _ in spans)]]
-    return fit(mixed)
+    rows = (hinted.where(F.col("h") <= bound).select("h", F.slice(near, 1, 20).alias("near"))
+            .groupBy("h").agg(F.min("near").alias("near")).orderBy("h").limit(TRAINING_DOCS).collect())
+    return [text for row in rows for text in row["near"]]
+
+
+def train(docs: DataFrame) -> np.ndarray:
+    """Weights learned from the exact patterns' finds, as they are and in other written forms."""
+    plain = [(text, exact_spans(text)) for text in training_texts(docs)]
+    return fit([x for turn, (text, spans) in enumerate(plain)
+                for x in ((text, spans), *[_rewritten(text, spans, turn + k) for k in range(2 if spans else 0)])])
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
