@@ -1,19 +1,23 @@
 """Finding licence notices by their rarest words.
 
 A notice holds a key phrase that must be there word for word. To find it, only
-the places of its rarest word (by document frequency in the collection) are
-looked up; the word's position in the notice gives the place where the phrase
-would start, and the words there are compared.
+the places of its rarest words (by document frequency in the collection) are
+looked up. Each word's position in the phrase says where the phrase would
+start; only starts on which all the rare words agree are compared word for
+word. A file without one of these words can't hold the phrase, so they are the
+rarest of every file that does.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Words of a key phrase whose places must agree before the phrase is compared.
+RARE_WORDS = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Label, notice, key phrase. The first three are the base phrases.
@@ -31,10 +35,11 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("gpl-2", "gnu general public license version 2", "general public license version 2"),
     ("gpl-3", "gnu general public license version 3", "general public license version 3"),
-    ("lgpl", "gnu lesser general public license", "lesser general public license"),
+    ("lgpl", "under the terms of the gnu lesser general public license",
+     "terms of the gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
      "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    ("mpl", "subject to the terms of the mozilla public license", "terms of the mozilla public license"),
 ]
 
 
@@ -48,7 +53,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score``. ``n_base`` counts the places of the base phrases, and
     ``first_word`` and ``last_word`` are the first and last of them, in words
-    from 0 (else null). ``labels`` also has those of longer notices. ``score``
+    from 0 (else null). ``labels`` also has those of longer notices, whose key
+    phrases say more than a licence's name. ``score``
     is the greatest share of a notice that stands around its key phrase, its
     words weighted by rarity; 0 without a notice.
 
@@ -66,15 +72,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     total = max([1, *df.values()])
     rarity = {w: 1 + math.log((total + 1) / (df.get(w, 0) + 1)) for w in vocabulary}
 
-    anchors = [max(range(len(key)), key=lambda k: rarity[key[k]]) for _, _, key in notices]
-    rare = sorted({key[a] for (_, _, key), a in zip(notices, anchors)})
+    anchors = [sorted(range(len(key)), key=lambda k: -rarity[key[k]])[:RARE_WORDS] for _, _, key in notices]
+    rare = sorted({key[k] for (_, _, key), chosen in zip(notices, anchors) for k in chosen})
     places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(i.alias("at"), w.alias("w")))),
                       lambda x: x.isNotNull())
 
-    def starts(key: list[str], anchor: int) -> Column:
-        here = F.transform(F.filter("places", lambda x: x["w"] == key[anchor]), lambda x: x["at"] - anchor)
-        return F.filter(here, lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(key))
-                                                     == F.array(*map(F.lit, key))))
+    def begins(word: str, offset: int) -> Column:
+        return F.transform(F.filter("places", lambda x: x["w"] == word), lambda x: x["at"] - offset)
+
+    def starts(key: list[str], chosen: list[int]) -> Column:
+        agreed = reduce(F.array_intersect, [begins(key[k], k) for k in chosen])
+        return F.filter(agreed, lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(key))
+                                                       == F.array(*map(F.lit, key))))
 
     def share(notice: list[str], key: list[str], at: Column) -> Column:
         first = at - _phrase_start(notice, key)
