@@ -30,7 +30,7 @@ from termweight.operators.weighting import (
 )
 from termweight.operators.weighting import vocabulary_statistics as vocabulary_stats
 from termweight.plans.defaults import most_asked_query
-from termweight.session import folder_complete, new_job_folder
+from termweight.session import folder_complete, job_folder, new_job_folder, table_path
 from termweight.sources import sinks
 from termweight.sources.corpus import corpus_lines, count_documents, load_table, visible_files
 from termweight.sources.stored import read_weight_folder
@@ -147,25 +147,59 @@ def term_frequency_job(spark: SparkSession, tables_dir: str, output_dir: str | N
     return _store_and_export(spark, tf, "term_frequency", "tf", output_dir, table_dir)
 
 
+def corpus_state(spark: SparkSession, tables_dir: str) -> str:
+    """What tells one state of the corpus tables from another: their files' names, sizes and times.
+
+    Only the files' footers are read.
+    """
+    marks = []
+    for name in ("corpus_files", "corpus_lines"):
+        stored = spark.read.parquet(table_path(tables_dir, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        mark = stored.agg(F.sum(F.xxhash64(*stored.columns).cast("decimal(38,0)"))).first()[0]
+        marks.append(f"{int(mark or 0):x}")
+    return "_".join(marks)
+
+
+def _holds_state(spark: SparkSession, tf_table: str, state: str) -> bool:
+    """Whether a finished TF table was built from this state of the corpus."""
+    if not folder_complete(spark, tf_table):
+        return False
+    stored = spark.read.parquet(tf_table)
+    row = stored.select("corpus").first() if "corpus" in stored.columns else None
+    return row is not None and row["corpus"] == state
+
+
 def tfidf_index_job(spark: SparkSession, tables_dir: str, n_docs: int | None = None,
-                    output_dir: str | None = None, resume: bool = False) -> DataFrame:
+                    output_dir: str | None = None, resume: bool | None = None) -> DataFrame:
     """Build and store the TF table and the TF-IDF index of the corpus.
 
     Stage 1 stores the base-10 TF table (Parquet, plus ``tf`` text lines);
     stage 2 reads it back, attaches document frequency and stores the index
-    (Parquet sorted by term, plus ``index`` text lines). With ``resume`` and a
-    finished TF table already in ``output_dir``, the corpus lines are not read
-    again; the text lines are written anew from the stored table, as a run may
-    have stopped before them. Resume only a build of the same corpus.
+    (Parquet sorted by term, plus ``index`` text lines).
+
+    A run after a stop goes on from a finished TF table and doesn't read the
+    corpus lines again, if the table was built from the same corpus files.
+    Without ``output_dir``, TF tables are kept in the shared folder by the state
+    of the corpus, and all else goes to a new folder. The text lines are always
+    written anew, as a run may have stopped before them. ``resume=True`` takes
+    any finished TF table in ``output_dir`` without looking at the corpus
+    lines; ``resume=False`` always builds it.
 
     Returns ``term, doc_id, tf, df, tfidf``.
     """
     root = output_dir or new_job_folder(spark, "tfidf_index")
-    tf_table, index_table = f"{root}/tf_table", f"{root}/index_table"
+    state = "" if resume and output_dir else corpus_state(spark, tables_dir)
+    shared = output_dir is None and resume is not False
+    tf_table = job_folder(spark, "tfidf_index_terms", state) if shared else f"{root}/tf_table"
+    index_table = f"{root}/index_table"
     n = corpus_n_docs(spark, tables_dir, n_docs)
-    if not (resume and folder_complete(spark, tf_table)):
+    ready = resume is not False and (folder_complete(spark, tf_table) if not state
+                                     else _holds_state(spark, tf_table, state))
+    if not ready:
+        state = state or corpus_state(spark, tables_dir)
         tf = term_frequency(corpus_counts(spark, tables_dir), "log10")
-        sinks.write_table(tf.select("term", "doc_id", "n", "tf"), tf_table)
+        sinks.write_table(tf.select("term", "doc_id", "n", "tf", F.lit(state).alias("corpus")), tf_table)
     stored_tf = spark.read.parquet(tf_table)
     sinks.write_weights(stored_tf, f"{root}/tf", "tf")
     index = tfidf(stored_tf, n).select("term", "doc_id", "tf", "df", "tfidf")

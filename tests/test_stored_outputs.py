@@ -76,6 +76,21 @@ def test_resumed_build_writes_missing_tf_lines(spark, small_tables, scratch):
             == sorted(r.value for r in spark.read.text(f"{whole}/tf").collect()))
 
 
+def test_index_build_resumes_by_itself_for_the_same_corpus_only(spark, small_tables, odd_tables, scratch):
+    def tf_files():
+        return sorted(f for f in os.listdir(f"{scratch}/build/tf_table") if f.endswith(".parquet"))
+
+    def build(tables, **where):
+        return [tuple(r) for r in corpus_jobs.tfidf_index_job(spark, tables, **where).collect()]
+
+    out = {"output_dir": f"{scratch}/build"}
+    first, written = build(small_tables, **out), tf_files()
+    assert not diff(build(small_tables, **out), first) and tf_files() == written
+    other = build(odd_tables, **out)
+    assert tf_files() != written and not diff(other, build(odd_tables, resume=False))
+    assert not diff(build(small_tables), first) and not diff(build(small_tables), first)
+
+
 def test_results_of_earlier_runs_stay_readable(spark, small_tables, odd_tables):
     first = corpus_jobs.doc_word_count_job(spark, small_tables)
     count = first.count()
