@@ -39,6 +39,22 @@ def test_phrases_match_a_scan(spark):
     assert {(r.phrase_id, r.doc_id): r.n_hits for r in found.collect()} == expected
 
 
+def test_long_phrases_of_common_words_are_found_in_whole_lines(spark):
+    """Every line holds the same two words, so only runs longer than a phrase's first words tell lines apart."""
+    rng = random.Random(5)
+    lines = [(f"d{k % 5}", rng.choices("ab", k=rng.randint(0, 30))) for k in range(60)]
+    phrases = [(k, rng.choices("ab", k=rng.randint(2, 9))) for k in range(60)]
+    expected: dict = {}
+    for key, words in phrases:
+        for doc, line in lines:
+            hits = sum(line[s:s + len(words)] == words for s in range(len(line)))
+            if hits:
+                expected[key, doc] = expected.get((key, doc), 0) + hits
+    found = phrase_hits(spark.createDataFrame(lines, "doc_id string, tokens array<string>"),
+                        spark.createDataFrame(phrases, "phrase_id int, tokens array<string>"))
+    assert {(r.phrase_id, r.doc_id): r.n_hits for r in found.collect()} == expected
+
+
 def test_words_close_to_each_other_share_a_form(spark):
     """Random edits anywhere in short and long words, with accents and characters beyond 16 bits."""
     rng = random.Random(6)
