@@ -30,7 +30,7 @@ from termweight.operators.weighting import (
 )
 from termweight.operators.weighting import vocabulary_statistics as vocabulary_stats
 from termweight.plans.defaults import most_asked_query
-from termweight.session import folder_complete, job_folder, new_job_folder, table_path
+from termweight.session import cut_lineage, folder_complete, job_folder, new_job_folder, table_path
 from termweight.sources import sinks
 from termweight.sources.corpus import corpus_lines, count_documents, load_table, visible_files
 from termweight.sources.stored import read_weight_folder
@@ -399,9 +399,10 @@ def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str | None = No
                    k: int = 20) -> DataFrame:
     """Documents ranked by cosine similarity to ``doc_id``: ``rank, doc_id, cosine``.
 
-    The default document is the first (in code-point order) with a term.
+    The default document is the first (in code-point order) with a term. The
+    index is stored once and read for each step, not built again.
     """
-    index = corpus_index(spark, tables_dir).select("term", "doc_id", "tfidf")
+    index = cut_lineage(corpus_index(spark, tables_dir).select("term", "doc_id", "tfidf"))
     if doc_id is None:
         first = index.agg(F.min("doc_id").alias("d")).first()
         doc_id = first["d"] if first else None

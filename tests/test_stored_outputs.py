@@ -96,3 +96,15 @@ def test_results_of_earlier_runs_stay_readable(spark, small_tables, odd_tables):
     count = first.count()
     corpus_jobs.doc_word_count_job(spark, odd_tables)
     assert first.count() == count
+
+
+def test_more_like_this_builds_the_index_once(spark, scratch):
+    """The result reads the stored index, so no later step goes back to the corpus lines."""
+    texts = {"/c/a.txt": "red fox den", "/c/b.txt": "red fox hen", "/c/c.txt": "blue sea"}
+    spark.createDataFrame([(k, path) for k, path in enumerate(texts)], "file_id long, path string") \
+        .write.parquet(f"{scratch}/corpus_files.parquet")
+    spark.createDataFrame([(path, 1, text) for path, text in texts.items()], "path string, line_no long, line string") \
+        .write.parquet(f"{scratch}/corpus_lines.parquet")
+    found = corpus_jobs.more_like_this(spark, scratch)
+    assert [(r.rank, r.doc_id) for r in found.collect()] == [(1, "b.txt")]
+    assert not [f for f in found.inputFiles() if "corpus_lines" in f]
