@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 
 PIECE = 1 << 20
 BLOCK_BITS = 12
+# Texts that are copied out of a batch at once.
+TEXTS_COPIED = 256
 
 _FOLD = np.arange(1, 257, dtype=np.uint64)
 _FOLD[ord("A") + np.arange(26)] = _FOLD[ord("a") + np.arange(26)]
@@ -89,6 +91,12 @@ def binary_column(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     return column.cast(kind).to_pylist()
 
 
+def batch_texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The texts of a batch one by one, with only a few of them copied at a time."""
+    for start in range(0, batch.num_rows, TEXTS_COPIED):
+        yield from binary_column(batch.slice(start, TEXTS_COPIED), "text")
+
+
 def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
                   bits: int) -> np.ndarray:
     """How often hashes fall into each of ``2**bits`` buckets, over all rows.

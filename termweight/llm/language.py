@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweight.llm.decontamination import letters
-from termweight.llm.hashing import binary_column
+from termweight.llm.hashing import batch_texts
 from termweight.llm.prefix_sums import attach
 from termweight.session import cut_lineage
 
@@ -26,7 +26,8 @@ TRAINING_ROWS = 4000
 # Weight of what a wider group of documents says, in documents.
 PRIOR_DOCS = 10.0
 ACCEPT = 0.5
-PIECE = 1 << 20
+# Letters looked at together; more would only take memory.
+PIECE = 1 << 16
 
 DECLARED = r'(?i)<html[^>]*\slang\s*=\s*["\']?([a-z]{2,3})'
 
@@ -55,7 +56,7 @@ def ngram_model(docs: DataFrame, label: str, rows: int = TRAINING_ROWS) -> tuple
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
         for batch in batches:
-            for name, text in zip(batch.column("label").to_pylist(), binary_column(batch, "text")):
+            for name, text in zip(batch.column("label").to_pylist(), batch_texts(batch)):
                 table = tables.setdefault(name, np.zeros(1 << GRAM_BITS, np.int64))
                 for found in grams(text):
                     table += np.bincount(found, minlength=len(table))
@@ -90,7 +91,7 @@ def text_likelihoods(docs: DataFrame, model: np.ndarray) -> DataFrame:
         table = shared.value
         for batch in batches:
             reads = []
-            for text in binary_column(batch, "text"):
+            for text in batch_texts(batch):
                 parts = [table.take(g, axis=0).sum(axis=0, dtype=np.float64) for g in grams(text)]
                 if not table.shape[1] or not letters(text).any():
                     reads.append(None)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweight.llm.hashing import binary_column, mix, pieces
+from termweight.llm.hashing import TEXTS_COPIED, batch_texts, mix, pieces
 from termweight.session import TemporaryTables, cut_lineage
 
 WINDOW_LINES = 3
@@ -28,8 +28,6 @@ WINDOW_WORDS = 50
 PART_WORDS = 16
 # Bytes of a text that are hashed at once.
 HASHED_BYTES = 1 << 16
-# Texts that are copied out of a batch at once.
-TEXTS_COPIED = 256
 # Hashes of runs that a task holds before it hands them on.
 HELD_RUNS = 1 << 18
 # Bits of a table of hashes: at least 64 for each hash, within these powers of two.
@@ -147,18 +145,12 @@ def _listed(hashes: DataFrame, column: Column) -> Column:
     return F.arrow_udf(look, "boolean")(column)
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
-    """The texts of a batch one by one, with only a few of them copied at a time."""
-    for start in range(0, batch.num_rows, TEXTS_COPIED):
-        yield from binary_column(batch.slice(start, TEXTS_COPIED), "text")
-
-
 def repeated_parts(docs: DataFrame) -> DataFrame:
     """Hashes ``h`` of short runs that stand in several places."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, np.uint64)]
-            for text in _texts(batch):
+            for text in batch_texts(batch):
                 words = _word_hashes(text)
                 if len(words) >= WINDOW_WORDS:
                     parts, least = _part_hashes(words)
@@ -230,7 +222,7 @@ def word_stretches(docs: DataFrame) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, found, held = [], [], 0
-            for k, text in enumerate(_texts(batch)):
+            for k, text in enumerate(batch_texts(batch)):
                 stretch = stretches(text)
                 if stretch:
                     texts.append(k)
