@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from termweight.operators.updates import base_snapshot
 from termweight.plans import corpus_jobs
 from termweight.sources import corpus
 
@@ -29,6 +30,6 @@ def tables(spark, scratch) -> str:
 def test_copies_are_looked_for_after_lines_are_dealt_out(spark, tables):
     """Not among all text that a task reads, which can be any amount."""
     files, lines = corpus_jobs.corpus_tables(spark, tables)
-    for df in (corpus.corpus_lines(files, lines),):
+    for df in (corpus.corpus_lines(files, lines), base_snapshot(files, lines)):
         above, below = _plan(df).split("Exchange hashpartitioning(path", 1)
         assert "Aggregate" in above and "Aggregate" not in below
