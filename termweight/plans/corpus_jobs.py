@@ -32,7 +32,13 @@ from termweight.operators.weighting import vocabulary_statistics as vocabulary_s
 from termweight.plans.defaults import most_asked_query
 from termweight.session import cut_lineage, folder_complete, job_folder, new_job_folder, table_path
 from termweight.sources import sinks
-from termweight.sources.corpus import corpus_lines, count_documents, load_table, visible_files
+from termweight.sources.corpus import (
+    corpus_by_document,
+    corpus_lines,
+    count_documents,
+    load_table,
+    visible_files,
+)
 from termweight.sources.stored import read_weight_folder
 
 
@@ -48,8 +54,13 @@ def corpus_tokens(spark: SparkSession, tables_dir: str, keep: list[str] | None =
 
 
 def corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``term, doc_id, n`` over the corpus."""
-    return doc_word_count(corpus_tokens(spark, tables_dir))
+    """``term, doc_id, n`` over the corpus.
+
+    The terms of all but very large documents are counted where their lines
+    meet, so that lines are shuffled and not their counts too.
+    """
+    together, spread = corpus_by_document(*corpus_tables(spark, tables_dir))
+    return doc_word_count(tokenize(together)).unionByName(doc_word_count(tokenize(spread)))
 
 
 def corpus_n_docs(spark: SparkSession, tables_dir: str, n_docs: int | None = None):

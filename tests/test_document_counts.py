@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 
+from termweight.operators.tokens import tokenize
 from termweight.operators.updates import base_snapshot
+from termweight.operators.weighting import doc_word_count
 from termweight.plans import corpus_jobs
 from termweight.sources import corpus
 
@@ -27,6 +31,20 @@ def tables(spark, scratch) -> str:
     return scratch
 
 
+@pytest.mark.parametrize("large", [0, 20, 1 << 24])
+def test_counts_do_not_depend_on_which_documents_are_large(spark, tables, monkeypatch, large):
+    monkeypatch.setattr(corpus, "LARGE_DOCUMENT", large)
+    got = Counter({(r.term, r.doc_id): r.n for r in corpus_jobs.corpus_counts(spark, tables).collect()})
+    assert got == {("ant", "x"): 2, ("bee", "x"): 2, ("cow", "y"): 50}
+
+
+def test_counts_are_made_where_the_lines_of_a_document_meet(spark, tables, monkeypatch):
+    monkeypatch.setattr(corpus, "LEAST_TEXT", 8)
+    together, _ = corpus.corpus_by_document(*corpus_jobs.corpus_tables(spark, tables))
+    plan = _plan(doc_word_count(tokenize(together)))
+    assert "hashpartitioning(doc_id" in plan and "hashpartitioning(term" not in plan
+
+
 def test_copies_are_looked_for_after_lines_are_dealt_out(spark, tables):
     """Not among all text that a task reads, which can be any amount."""
     files, lines = corpus_jobs.corpus_tables(spark, tables)
