@@ -276,12 +276,12 @@ def tfidf_per_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns ``collection, term, doc_id, tfidf``.
     """
     files, lines = corpus_tables(spark, tables_dir)
-    corpus = corpus_lines(files, lines).withColumn("collection", collection_of("path"))
-    tokens = tokenize(corpus, keep=["collection"])
+    together, spread = [doc_word_count(tokenize(part.withColumn("collection", collection_of("path")), keep=["collection"]),
+                                       ["collection"]) for part in corpus_by_document(files, lines)]
     n_per_collection = (visible_files(files)
                         .groupBy(collection_of("path").alias("collection"))
                         .agg(F.count_distinct("doc_id").alias("n_c")))
-    counts = term_frequency(doc_word_count(tokens, ["collection"]), "log10")
+    counts = term_frequency(cut_lineage(together.unionByName(spread)), "log10")
     with_df = counts.join(document_frequency(counts, ["collection"]), ["collection", "term"])
     return (with_df.join(n_per_collection, "collection")
             .select("collection", "term", "doc_id",
