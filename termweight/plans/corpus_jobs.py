@@ -228,7 +228,7 @@ def stored_counts_round_trip(spark: SparkSession, tables_dir: str,
     names differing only by case add up. Returns ``term, doc_id, n``.
     """
     out = output_dir or new_job_folder(spark, "stored_counts_round_trip", "lines")
-    sinks.write_weights(corpus_counts(spark, tables_dir), out, "n")
+    sinks.write_weights(cut_lineage(corpus_counts(spark, tables_dir)), out, "n")
     back = read_weight_folder(spark, out, fold_case=True)
     return (back.groupBy("term", "doc_id")
             .agg(F.sum("value").cast("long").alias("n")))
@@ -257,7 +257,7 @@ def inverse_document_frequency_job(spark: SparkSession, tables_dir: str,
 def tfidf_real_division(spark: SparkSession, tables_dir: str, n_docs: int | None = None) -> DataFrame:
     """``term, doc_id, tfidf, tfidf_int``: real-division IDF next to the stored one."""
     n = corpus_n_docs(spark, tables_dir, n_docs)
-    counts = corpus_counts(spark, tables_dir).withColumn("tf", tf_log10("n"))
+    counts = cut_lineage(corpus_counts(spark, tables_dir)).withColumn("tf", tf_log10("n"))
     with_df = counts.join(document_frequency(counts), "term")
     return with_df.select(
         "term", "doc_id",
