@@ -51,3 +51,11 @@ def test_copies_are_looked_for_after_lines_are_dealt_out(spark, tables):
     for df in (corpus.corpus_lines(files, lines), base_snapshot(files, lines)):
         above, below = _plan(df).split("Exchange hashpartitioning(path", 1)
         assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_index_lines_are_in_key_order(spark, tables):
+    index = corpus_jobs.tfidf_index_job(spark, tables, output_dir=f"{tables}/build")
+    keys = [f"{r.term}#####{r.doc_id}" for r in index.orderBy("term", "doc_id").collect()]
+    for name in ("tf", "index"):
+        stored = spark.read.text(f"{tables}/build/{name}").coalesce(1).selectExpr("value", "_metadata.file_path as file")
+        assert [r.value.split("\t")[0] for r in sorted(stored.collect(), key=lambda r: r.file)] == keys
