@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from termweight.operators.tokens import tokenize
 from termweight.operators.updates import base_snapshot
 from termweight.operators.weighting import doc_word_count
-from termweight.plans import corpus_jobs
+from termweight.plans import corpus_jobs, count_store, update_jobs
 from termweight.sources import corpus
 
 
@@ -53,6 +53,14 @@ def test_copies_are_looked_for_after_lines_are_dealt_out(spark, tables):
         assert "Aggregate" in above and "Aggregate" not in below
 
 
+def test_counts_of_documents_without_updates_are_read_as_stored(spark, tables):
+    store = update_jobs.updated_store(spark, tables, f"{tables}/store")
+    for df, merges in ((count_store.counts(spark, store), "Aggregate"), (count_store.count_spans(spark, store), "Window")):
+        as_stored, merged = [df._jdf.queryExecution().analyzed().children().apply(k).toString() for k in (0, 1)]
+        assert merges not in as_stored and merges in merged
+        assert {(r.term, r.doc_id): r.n for r in df.collect()} == {("ant", "x"): 2, ("bee", "x"): 2, ("cow", "y"): 50}
+
+
 def test_index_lines_are_in_key_order(spark, tables):
     index = corpus_jobs.tfidf_index_job(spark, tables, output_dir=f"{tables}/build")
     keys = [f"{r.term}#####{r.doc_id}" for r in index.orderBy("term", "doc_id").collect()]
