@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -61,6 +62,13 @@ def test_counts_of_documents_without_updates_are_read_as_stored(spark, tables):
         assert {(r.term, r.doc_id): r.n for r in df.collect()} == {("ant", "x"): 2, ("bee", "x"): 2, ("cow", "y"): 50}
 
 
+def test_counts_are_not_shuffled_by_term_for_a_small_vocabulary(spark, tables):
+    asked = spark.createDataFrame([("bee",)], "term string")
+    for index in (corpus_jobs.corpus_index(spark, tables), corpus_jobs.corpus_index(spark, tables, terms=asked)):
+        assert not re.search(r"hashpartitioning\(term#\d+, \d+\)", _plan(index))
+        assert ("bee", "x") in {(r.term, r.doc_id) for r in index.collect()}
+
+
 def test_index_lines_are_in_key_order(spark, tables):
     index = corpus_jobs.tfidf_index_job(spark, tables, output_dir=f"{tables}/build")
     keys = [f"{r.term}#####{r.doc_id}" for r in index.orderBy("term", "doc_id").collect()]
