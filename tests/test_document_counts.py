@@ -63,8 +63,10 @@ def test_counts_of_documents_without_updates_are_read_as_stored(spark, tables):
 
 
 def test_counts_are_not_shuffled_by_term_for_a_small_vocabulary(spark, tables):
+    store = update_jobs.updated_store(spark, tables, f"{tables}/store")
     asked = spark.createDataFrame([("bee",)], "term string")
-    for index in (corpus_jobs.corpus_index(spark, tables), corpus_jobs.corpus_index(spark, tables, terms=asked)):
+    for index in (corpus_jobs.corpus_index(spark, tables), corpus_jobs.corpus_index(spark, tables, terms=asked),
+                  update_jobs.stored_index(spark, tables, store)):
         assert not re.search(r"hashpartitioning\(term#\d+, \d+\)", _plan(index))
         assert ("bee", "x") in {(r.term, r.doc_id) for r in index.collect()}
 
