@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
@@ -13,6 +14,7 @@ from termweight.operators.updates import base_snapshot
 from termweight.operators.weighting import doc_word_count
 from termweight.plans import corpus_jobs, count_store, update_jobs
 from termweight.sources import corpus
+from termweight.streaming import jobs
 
 
 def _plan(df: DataFrame) -> str:
@@ -71,6 +73,16 @@ def test_counts_are_not_shuffled_by_term_for_a_small_vocabulary(spark, tables):
         assert ("bee", "x") in {(r.term, r.doc_id) for r in index.collect()}
 
 
+def test_streamed_lines_are_not_kept_as_state(spark, tables):
+    """Copies are told by stored keys, also when they come in a later micro-batch."""
+    counts = {("ant", "x"): 2, ("bee", "x"): 2, ("cow", "y"): 50}
+    for _ in range(2):
+        assert {(r.term, r.doc_id): r.n for r in jobs.streaming_word_count(spark, tables).collect()} == counts
+        lines = corpus.load_table(spark, tables, "corpus_lines").where("path like '%/x'").collect()
+        spark.createDataFrame(lines, "path string, line_no long, line string").write.mode("append").parquet(f"{tables}/corpus_lines.parquet")
+    assert not os.path.exists(f"{jobs.stream_root(spark, 'word_count', tables)}/checkpoint/state")
+
+
 def test_index_lines_are_in_key_order(spark, tables):
     index = corpus_jobs.tfidf_index_job(spark, tables, output_dir=f"{tables}/build")
     keys = [f"{r.term}#####{r.doc_id}" for r in index.orderBy("term", "doc_id").collect()]
