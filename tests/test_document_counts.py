@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from termweight.operators.tokens import tokenize
-from termweight.operators.updates import base_snapshot
+from termweight.operators.updates import base_snapshot, updated_listing
 from termweight.operators.weighting import doc_word_count
 from termweight.plans import corpus_jobs, count_store, update_jobs
 from termweight.sources import corpus
@@ -73,6 +73,18 @@ def test_counts_are_not_shuffled_by_term_for_a_small_vocabulary(spark, tables):
         assert ("bee", "x") in {(r.term, r.doc_id) for r in index.collect()}
 
 
+def test_file_listing_does_not_carry_the_lines_of_updates(spark, tables):
+    files, lines, _ = update_jobs.feed_tables(spark, tables)
+    event = "1L as update_id, '/c/a/y' as path, 'put' as op, timestamp'2026-01-01' as updated_at"
+    updates = spark.range(1).selectExpr(*event.split(", "), "array('ant', 'bee', null) as lines")
+    listing = updated_listing(files, lines, updates)
+    assert {(r.path, r.n_lines) for r in listing.collect()} == {("/c/a/x", 2), ("/c/b/x", 1), ("/c/a/y", 3), ("/c/a/_z", 1)}
+    winners = [part for part in _plan(listing).splitlines() if "max_by" in part]
+    assert winners and not any("lines: array" in part or "bee" in part for part in winners)
+    above, below = _plan(updated_listing(files, lines, updates)).split("Exchange hashpartitioning(file#", 2)[1:]
+    assert "Aggregate" in above and "Aggregate" not in below.split("Exchange")[0]
+
+
 def test_streamed_lines_are_not_kept_as_state(spark, tables):
     """Copies are told by stored keys, also when they come in a later micro-batch."""
     counts = {("ant", "x"): 2, ("bee", "x"): 2, ("cow", "y"): 50}
