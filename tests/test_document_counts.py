@@ -14,6 +14,7 @@ from termweight.operators.updates import base_snapshot, updated_listing
 from termweight.operators.weighting import doc_word_count
 from termweight.plans import corpus_jobs, count_store, update_jobs
 from termweight.sources import corpus
+from termweight.sources.stored import read_weight_folder
 from termweight.streaming import jobs
 
 
@@ -95,6 +96,13 @@ def test_streamed_lines_are_not_kept_as_state(spark, tables):
     assert not os.path.exists(f"{jobs.stream_root(spark, 'word_count', tables)}/checkpoint/state")
 
 
+def test_stored_lines_of_other_terms_are_not_parsed(spark, scratch):
+    spark.createDataFrame([("ant#####A.txt\t1.5",), (" Ant#####b\t2",), ("bee#####ant\t1",)], "value string").write.text(scratch + "/lines")
+    found = read_weight_folder(spark, scratch + "/lines", terms=["ant"])
+    assert sorted((r.term, r.doc_id, r.value) for r in found.collect()) == [("ant", "a.txt", 1.5), ("ant", "b", 2.0)]
+    assert "Contains(lower(value" in _plan(found) or "contains(lower(value" in _plan(found).lower()
+
+
 def test_index_lines_are_in_key_order(spark, tables):
     index = corpus_jobs.tfidf_index_job(spark, tables, output_dir=f"{tables}/build")
     keys = [f"{r.term}#####{r.doc_id}" for r in index.orderBy("term", "doc_id").collect()]
