@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweight.llm.components import connected_components
-from termweight.llm.hashing import binary_column, bucket_counts, shingle_set
+from termweight.llm.hashing import TEXTS_COPIED, batch_texts, bucket_counts, shingle_set
 from termweight.session import cut_lineage
 
 COUNT_BITS = 20
@@ -160,9 +160,10 @@ def _ordered_sets(docs: DataFrame, words: int, counts: np.ndarray, percent: int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, flags = shared.value
-        for batch in batches:
+        # Few sets are held at a time, whatever the number of rows in a batch.
+        for batch in (b.slice(k, TEXTS_COPIED) for b in batches for k in range(0, b.num_rows, TEXTS_COPIED)):
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id"), binary_column(batch, "text")):
+            for doc_id, text in zip(batch.column("doc_id"), batch_texts(batch)):
                 found = shingle_set(text, words)
                 size = len(found)
                 node = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "big")
@@ -227,7 +228,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     holds more than two blocks of it.
     """
     def shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (shingle_set(text, words) for text in binary_column(batch, "text"))
+        return (shingle_set(text, words) for text in batch_texts(batch))
 
     counts = bucket_counts(docs.select("text"), shingles, COUNT_BITS)
     sets = cut_lineage(_ordered_sets(docs, words, counts, percent))
